@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.functions import is_item_sale
-from grocerlens.plans import explore, sales
+from grocerlens.plans import departments, explore, profiles, sales
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
 from grocerlens.workspace import new_output_dir, read_table
 
@@ -178,3 +178,34 @@ def db_top_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         where=is_item_sale(),
     )
     return scan.orderBy(scan["total"].desc()).limit(6)
+
+
+# --- ranks and profiles -------------------------------------------------------
+
+
+def department_owner_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return departments.department_owner_ranks(sales.department_owner_sales(_prepared(spark, tables_dir)))
+
+
+def department_rank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return departments.rank_profile_from_prepared(_prepared(spark, tables_dir))
+
+
+def owner_monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.owner_monthly_profile(sales.owner_monthly_sales(_prepared(spark, tables_dir)))
+
+
+def owner_monthly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.owner_monthly_extremes(sales.owner_monthly_sales(_prepared(spark, tables_dir)))
+
+
+def owner_monthly_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.owner_monthly_frequencies(sales.owner_monthly_sales(_prepared(spark, tables_dir)))
+
+
+def db_owner_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.owner_sales_profile(sales.owner_sales(_db_prepared(spark, tables_dir)))
+
+
+def db_owner_sales_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.owner_sales_extremes(sales.owner_sales(_db_prepared(spark, tables_dir)))
