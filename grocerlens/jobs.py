@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.functions import is_item_sale
-from grocerlens.plans import departments, explore, profiles, sales
+from grocerlens.plans import baskets, departments, explore, profiles, sales
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
-from grocerlens.workspace import new_output_dir, read_table
+from grocerlens.workspace import materialize, new_output_dir, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,3 +209,51 @@ def db_owner_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def db_owner_sales_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.owner_sales_extremes(sales.owner_sales(_db_prepared(spark, tables_dir)))
+
+
+# --- baskets and association rules -----------------------------------------------
+
+
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepared = _prepared(spark, tables_dir)
+    return baskets.owner_item_pairs(prepared, sales.top_items(prepared))
+
+
+def owner_item_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pairs(spark, tables_dir)
+
+
+def owner_item_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.owner_item_matrix(_pairs(spark, tables_dir))
+
+
+def owner_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.owner_baskets(_pairs(spark, tables_dir))
+
+
+def popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.popular_items(baskets.owner_baskets(_pairs(spark, tables_dir)))
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.basket_itemsets(_pairs(spark, tables_dir))
+
+
+def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(baskets.basket_rules(_pairs(spark, tables_dir)), name="rules")
+
+
+def basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rules(spark, tables_dir)
+
+
+def rule_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.rule_count(_rules(spark, tables_dir))
+
+
+def rules_by_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.top_rules(_rules(spark, tables_dir), "confidence")
+
+
+def rules_by_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.top_rules(_rules(spark, tables_dir), "lift")

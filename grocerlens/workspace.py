@@ -43,3 +43,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """One Parquet table of the store, by name, from a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
+    """Write ``df`` once as Parquet in the shared folder and return it read back.
+
+    Cuts the lineage of iterative jobs (each level or round starts from stored
+    data) and, unlike ``DataFrame.checkpoint``, computes the plan only once.
+    The files survive the loss of any executor.
+    """
+    spark = spark or df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
