@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.functions import is_item_sale
-from grocerlens.plans import baskets, departments, explore, profiles, sales
+from grocerlens.plans import baskets, departments, explore, exports, profiles, sales
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
 from grocerlens.workspace import materialize, new_output_dir, read_table
 
@@ -257,3 +257,30 @@ def rules_by_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rules_by_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.top_rules(_rules(spark, tables_dir), "lift")
+
+
+# --- till export files ---------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, tables_dir: str, name: str) -> exports.IngestResult:
+    raw = read_table(spark, tables_dir, "pos_export")
+    return exports.ingest_till_exports(raw, new_output_dir(spark, name))
+
+
+def ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the export files; quarantine and counts are written beside them."""
+    return _ingest(spark, tables_dir, "ingest").typed
+
+
+def export_owner_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = _ingest(spark, tables_dir, "export-monthly")
+    return exports.export_owner_monthly_sales(result.typed, result.path)
+
+
+def export_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_top_items(_ingest(spark, tables_dir, "export-items").typed)
+
+
+def export_vocabulary_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed = _ingest(spark, tables_dir, "export-vocabulary").typed
+    return exports.export_vocabulary_pairs(typed, _lines(spark, tables_dir))
