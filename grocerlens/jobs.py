@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.functions import is_item_sale
-from grocerlens.plans import baskets, departments, explore, exports, profiles, sales
+from grocerlens.plans import baskets, departments, explore, exports, profiles, sales, segments
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
 from grocerlens.workspace import materialize, new_output_dir, read_table
 
@@ -284,3 +284,37 @@ def export_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_vocabulary_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = _ingest(spark, tables_dir, "export-vocabulary").typed
     return exports.export_vocabulary_pairs(typed, _lines(spark, tables_dir))
+
+
+# --- segmentation ---------------------------------------------------------------
+
+
+def _spend_segments(spark: SparkSession, tables_dir: str):
+    features = materialize(sales.owner_features(_prepared(spark, tables_dir)), name="owner-features")
+    return features, segments.spend_segments(features)
+
+
+def _profile_segments(spark: SparkSession, tables_dir: str):
+    profile = materialize(departments.rank_profile_from_prepared(_prepared(spark, tables_dir)), name="rank-profile")
+    return profile, segments.profile_segments(profile)
+
+
+def spend_segment_medoids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.spend_segment_medoids(_spend_segments(spark, tables_dir)[1])
+
+
+def spend_segment_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _spend_segments(spark, tables_dir)[1].assignments
+
+
+def spend_segment_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features, result = _spend_segments(spark, tables_dir)
+    return segments.segment_members(features, result)
+
+
+def profile_segment_medoids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profile_segments(spark, tables_dir)[1].medoids
+
+
+def profile_segment_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profile_segments(spark, tables_dir)[1].assignments

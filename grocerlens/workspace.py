@@ -56,3 +56,30 @@ def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
     path = new_output_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Operators that run NumPy or pandas inside tasks need the package on the
+    executors; the package is zipped into the shared folder and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_grocerlens_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = f"{new_output_dir(spark, 'pyfiles')}/grocerlens.zip"
+    local = archive[len("file:") :] if archive.startswith("file:") else archive
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._grocerlens_shipped = True
