@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.functions import is_item_sale
-from grocerlens.plans import baskets, departments, explore, exports, profiles, sales, segments
+from grocerlens.plans import baskets, departments, exemplars, explore, exports, profiles, sales, segments
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
 from grocerlens.workspace import materialize, new_output_dir, read_table
 
@@ -318,3 +318,50 @@ def profile_segment_medoids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_segment_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profile_segments(spark, tables_dir)[1].assignments
+
+
+# --- exemplar clustering -------------------------------------------------------
+
+
+def _spend_exemplars(spark: SparkSession, tables_dir: str):
+    features = materialize(sales.owner_features(_prepared(spark, tables_dir)), name="owner-features")
+    return features, exemplars.spend_exemplars(features)
+
+
+def _profile_exemplars(spark: SparkSession, tables_dir: str):
+    profile = materialize(departments.rank_profile_from_prepared(_prepared(spark, tables_dir)), name="rank-profile")
+    return profile, exemplars.profile_exemplars(profile)
+
+
+def spend_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exemplars.exemplar_table(_spend_exemplars(spark, tables_dir)[1], segments.SPEND_FEATURES)
+
+
+def spend_exemplar_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exemplars.exemplar_clusters(_spend_exemplars(spark, tables_dir)[1])
+
+
+def spend_exemplar_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _spend_exemplars(spark, tables_dir)[1].summary
+
+
+def spend_exemplar_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _spend_exemplars(spark, tables_dir)[1].trace
+
+
+def spend_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features, result = _spend_exemplars(spark, tables_dir)
+    return exemplars.spend_chart(features, result)
+
+
+def profile_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exemplars.exemplar_table(_profile_exemplars(spark, tables_dir)[1], segments.PROFILE_FEATURES)
+
+
+def profile_exemplar_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profile_exemplars(spark, tables_dir)[1].trace
+
+
+def profile_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    profile, result = _profile_exemplars(spark, tables_dir)
+    return exemplars.profile_chart(profile, result)

@@ -8,7 +8,8 @@ task, and a group here (a department, a profiled column) grows with the data.
 Instead the value counts are range-partitioned by ``(group, value)`` into
 buckets of similar size, each bucket computes running sums locally, and a small
 table of per-bucket totals (at most buckets + groups rows) supplies the offset
-to add.  Every stage is bounded by the bucket size, not by the group size.
+to add.  The bucketed counts are written once to the shared folder, so both
+uses see the same buckets.  Every stage is bounded by the bucket size, not by the group size.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grocerlens.workspace import materialize
+
 
 def cumulative_counts(
     counts: DataFrame,
@@ -35,8 +38,14 @@ def cumulative_counts(
     group_cols = list(group_cols)
     spark = counts.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = counts.repartitionByRange(n_buckets, *group_cols, value_col).withColumn(
-        "_bucket", F.spark_partition_id()
+    # The bucket of each row is fixed once and stored: the running sums and the
+    # bucket offsets below read the same buckets, whatever ranges a second
+    # evaluation of the range partitioner would have sampled.
+    bucketed = materialize(
+        counts.repartitionByRange(n_buckets, *group_cols, value_col).withColumn(
+            "_bucket", F.spark_partition_id()
+        ),
+        name="value-buckets",
     )
     running = Window.partitionBy("_bucket", *group_cols).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
