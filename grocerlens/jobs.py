@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grocerlens.functions import is_item_sale
 from grocerlens.plans import baskets, departments, exemplars, explore, exports, profiles, sales, segments
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
+from grocerlens.streaming import owner_monthly, till_ingest
 from grocerlens.workspace import materialize, new_output_dir, read_table
 
 
@@ -365,3 +366,22 @@ def profile_exemplar_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile, result = _profile_exemplars(spark, tables_dir)
     return exemplars.profile_chart(profile, result)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+
+def streaming_till_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the export ingest stream over the available files, then return the typed rows."""
+    out = new_output_dir(spark, "stream-ingest")
+    query = till_ingest.start_till_ingest_stream(spark, tables_dir, f"{out}/tables", f"{out}/checkpoint")
+    query.awaitTermination()
+    return till_ingest.ingested_lines(spark, f"{out}/tables")
+
+
+def streaming_owner_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the monthly sales stream over the available files, then return the current table."""
+    out = new_output_dir(spark, "stream-monthly")
+    query = owner_monthly.start_owner_monthly_stream(spark, tables_dir, f"{out}/tables", f"{out}/checkpoint")
+    query.awaitTermination()
+    return owner_monthly.current_owner_monthly(spark, f"{out}/tables")
