@@ -385,3 +385,13 @@ def streaming_owner_monthly_sales(spark: SparkSession, tables_dir: str) -> DataF
     query = owner_monthly.start_owner_monthly_stream(spark, tables_dir, f"{out}/tables", f"{out}/checkpoint")
     query.awaitTermination()
     return owner_monthly.current_owner_monthly(spark, f"{out}/tables")
+
+
+def till_export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that could not be read, with file, line number and text, for follow-up."""
+    return _ingest(spark, tables_dir, "ingest-quarantine").quarantine
+
+
+def till_export_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many export lines were read, quarantined and skipped (headers and blank lines)."""
+    return _ingest(spark, tables_dir, "ingest-counts").counts
