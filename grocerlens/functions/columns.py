@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # non-digit text, e.g. "2016-05-11 08:00:00", "2016/05/11 08:00:00",
 # "2016-05-11T08:00:00".  A bare date or junk has fewer runs and does not match.
 _SIX_FIELDS = r"^\D*(\d+)\D+(\d+)\D+(\d+)\D+(\d+)\D+(\d+)\D+(\d+)\D*$"
+# The usual form with hour 00-23, minute and second 00-59.
+_STANDARD = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,7 +33,11 @@ def parse_trans_date(text: str | Column = "datetime") -> Column:
     parts = [F.regexp_extract(text, _SIX_FIELDS, i) for i in range(1, 7)]
     ints = [F.when(p != "", p.try_cast("int")) for p in parts]
     valid_clock = (ints[3] <= 23) & (ints[4] <= 59) & (ints[5] <= 59)
-    return F.when(valid_clock, F.try_make_timestamp_ntz(*ints))
+    general = F.when(valid_clock, F.try_make_timestamp_ntz(*ints))
+    # Most lines are already "YYYY-MM-DD HH:MM:SS" with a valid clock; one cast
+    # (which still rejects impossible dates) is much cheaper than six extractions.
+    standard = text.rlike(_STANDARD)
+    return F.when(standard, text.try_cast("timestamp_ntz")).otherwise(general)
 
 
 def is_item_sale(
