@@ -57,10 +57,6 @@ def item_bitmaps(pairs: DataFrame, numbers: DataFrame, key: str = "card_no", ite
     )
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_CANDIDATES else df
-
-
 def frequent_itemsets(
     pairs: DataFrame,
     min_support: float,
@@ -126,11 +122,16 @@ def frequent_itemsets(
             )
             candidates = candidates.join(complete, "items", "left_semi")
         candidates = materialize(candidates, name="candidates")
-        if candidates.isEmpty():
+        n_candidates = candidates.count()
+        if n_candidates == 0:
             break
+        # Candidate tables are bounded by the vocabulary; broadcast them only
+        # when their counted size is small, otherwise shuffle both sides.
+        if n_candidates <= BROADCAST_CANDIDATES:
+            candidates = F.broadcast(candidates)
         extended = (
             words.select(F.col("items").alias("base"), "bucket", F.col("bits").alias("base_bits"))
-            .join(_maybe_broadcast(candidates), "base")
+            .join(candidates, "base")
             .select("items", "extra", "bucket", "base_bits")
             .join(
                 bitmaps.select(F.col("item").alias("extra"), "bucket", F.col("bits").alias("extra_bits")),
