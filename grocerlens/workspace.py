@@ -72,9 +72,14 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_grocerlens_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = f"{new_output_dir(spark, 'pyfiles')}/grocerlens.zip"
-    local = archive[len("file:") :] if archive.startswith("file:") else archive
-    os.makedirs(os.path.dirname(local), exist_ok=True)
+    folder = new_output_dir(spark, "pyfiles")
+    if "://" in folder and not folder.startswith("file:"):
+        # A remote shared folder cannot be written with plain file calls; the
+        # archive is built on the driver and addPyFile uploads it to executors.
+        folder = tempfile.mkdtemp(prefix="grocerlens-pyfiles-")
+    local = folder[len("file:") :] if folder.startswith("file:") else folder
+    archive = f"{local}/grocerlens.zip"
+    os.makedirs(local, exist_ok=True)
     with zipfile.ZipFile(local, "w") as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
