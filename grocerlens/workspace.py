@@ -62,9 +62,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
     Operators that run NumPy or pandas inside tasks need the package on the
-    executors; the package is zipped into the shared folder and added with
-    ``addPyFile``, which Spark distributes to every executor.
+    executors.  The package is zipped in memory, written into the shared
+    folder and added with ``addPyFile``, which Spark distributes to every
+    executor.  A remote shared folder is written through Hadoop's file system.
     """
+    import io
     import os
     import zipfile
 
@@ -72,19 +74,27 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_grocerlens_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = new_output_dir(spark, "pyfiles")
-    if "://" in folder and not folder.startswith("file:"):
-        # A remote shared folder cannot be written with plain file calls; the
-        # archive is built on the driver and addPyFile uploads it to executors.
-        folder = tempfile.mkdtemp(prefix="grocerlens-pyfiles-")
-    local = folder[len("file:") :] if folder.startswith("file:") else folder
-    archive = f"{local}/grocerlens.zip"
-    os.makedirs(local, exist_ok=True)
-    with zipfile.ZipFile(local, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(root, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    archive = f"{new_output_dir(spark, 'pyfiles')}/grocerlens.zip"
+    if "://" in archive and not archive.startswith("file:"):
+        jvm = spark._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(archive)
+        fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+        stream = fs.create(hadoop_path, True)
+        try:
+            stream.write(bytearray(buffer.getvalue()))
+        finally:
+            stream.close()
+    else:
+        local = archive[len("file:") :] if archive.startswith("file:") else archive
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as fh:
+            fh.write(buffer.getvalue())
     sc.addPyFile(archive)
     sc._grocerlens_shipped = True
