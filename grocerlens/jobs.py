@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.functions import is_item_sale
-from grocerlens.plans import baskets, departments, exemplars, explore, exports, profiles, sales, segments
+from grocerlens.plans import (
+    baskets,
+    departments,
+    exemplars,
+    explore,
+    exports,
+    profiles,
+    receipts,
+    sales,
+    segments,
+    trends,
+)
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
 from grocerlens.streaming import owner_monthly, till_ingest
 from grocerlens.workspace import materialize, new_output_dir, read_table
@@ -119,6 +130,16 @@ def owner_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.owner_features(_prepared(spark, tables_dir))
 
 
+def department_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each department's share of the item sales of each calendar month."""
+    return trends.department_share_by_month(_prepared(spark, tables_dir))
+
+
+def owner_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's change in item sales from one month with sales to the next."""
+    return trends.owner_monthly_trend_from_prepared(_prepared(spark, tables_dir))
+
+
 # --- the transaction table as a database source -----------------------------
 
 
@@ -260,6 +281,13 @@ def rules_by_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.top_rules(_rules(spark, tables_dir), "lift")
 
 
+def receipt_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Association rules over single receipts (till, receipt number and day)."""
+    prepared = _prepared(spark, tables_dir)
+    pairs = receipts.receipt_item_pairs(prepared, sales.top_items(prepared))
+    return materialize(receipts.receipt_rules(pairs), name="receipt-rules")
+
+
 # --- till export files ---------------------------------------------------------
 
 
