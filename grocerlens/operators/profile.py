@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grocerlens.operators.cumulative import cumulative_counts
+from grocerlens.workspace import materialize
 
 QUANTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
 QUANTILE_NAMES = ("p05", "p10", "p25", "p50", "p75", "p90", "p95")
@@ -43,17 +44,22 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: n, missing, distinct, mean, gmd, info and seven quantiles."""
+    """One row per column: n, missing, distinct, mean, gmd, info and seven quantiles.
+
+    The source is read once: one aggregate counts every value of every column,
+    nulls included, and is written to the shared folder; the sizes, moments
+    and quantiles all come from that table of distinct values.
+    """
     columns = list(columns)
-    sizes = (
-        long_values(df, columns)
-        .groupBy("column")
-        .agg(
-            F.count("value").alias("n"),
-            (F.count(F.lit(1)) - F.count("value")).alias("missing"),
-        )
+    all_counts = materialize(
+        long_values(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("f")),
+        name="profile-value-counts",
     )
-    counts = value_counts(df, columns)
+    sizes = all_counts.groupBy("column").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("f")).otherwise(0)).alias("n"),
+        F.sum(F.when(F.col("value").isNull(), F.col("f")).otherwise(0)).alias("missing"),
+    )
+    counts = all_counts.where(F.col("value").isNotNull())
     cum = cumulative_counts(counts, ["column"], "value").join(sizes.select("column", "n"), "column")
     v, f, c, n = F.col("value"), F.col("f"), F.col("cum"), F.col("n").cast("double")
     moments = cum.groupBy("column").agg(
