@@ -124,3 +124,17 @@ def test_export_monthly_sales_matches_direct_plan(spark, sf001):
     got = exports.export_owner_monthly_sales(result.typed, result.path)
     direct = sales.owner_monthly_sales(sales.prepare_transactions(typed_lines(parse_export_lines(raw)).drop("file_name", "line_no")))
     assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
+
+
+def test_header_stored_twice_does_not_repeat_lines(spark):
+    header = "\t".join(TRANSACTION_COLUMNS)
+    # Made-up export lines for the test.
+    body = "2016-05-11 08:00:00\t1\t7\tI\t0000000000001\tmilk\t2\t3.50\t18"
+    raw = spark.createDataFrame(
+        [("f.txt", 1, header), ("f.txt", 1, header), ("f.txt", 2, body)],
+        "file_name string, line_no bigint, line string",
+    )
+    typed = typed_lines(parse_export_lines(raw))
+    rows = typed.collect()
+    assert len(rows) == 1
+    assert rows[0]["card_no"] == 18
