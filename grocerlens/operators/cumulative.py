@@ -74,8 +74,12 @@ def mean_ranks(
 
     10, 20, 20, 30 rank 1, 2.5, 2.5, 4.  Rows with a null value get a null rank.
     Built from value counts, so many rows with one value cost one row of work.
+    The input is used twice (value counts, then the join back), so it is
+    written once first and its plan, often an aggregate over a large table,
+    runs only once.
     """
     group_cols = list(group_cols)
+    df = materialize(df, name="rank-input")
     present = df.where(F.col(value_col).isNotNull())
     counts = present.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_f"))
     cum = cumulative_counts(counts, group_cols, value_col, count_col="_f", out_col="_cum")
