@@ -125,9 +125,10 @@ def column_extremes(df: DataFrame, columns: Sequence[str], k: int = 5) -> DataFr
 
     ``row_number() <= k`` lets Spark keep only k rows per column in each task
     before the shuffle (a partial window group limit), so the final per-column
-    window sees at most k rows from every task.
+    window sees at most k rows from every task.  Both directions read one
+    stored table of distinct values, so the source is read once.
     """
-    distinct = value_counts(df, columns).select("column", "value")
+    distinct = materialize(value_counts(df, columns).select("column", "value"), name="profile-distinct")
     low = Window.partitionBy("column").orderBy(F.col("value").asc())
     high = Window.partitionBy("column").orderBy(F.col("value").desc())
     lowest = (
@@ -146,8 +147,12 @@ def column_extremes(df: DataFrame, columns: Sequence[str], k: int = 5) -> DataFr
 
 
 def column_frequencies(df: DataFrame, columns: Sequence[str], max_distinct: int = 20) -> DataFrame:
-    """Count and share of each value, for columns with at most ``max_distinct`` distinct values."""
-    counts = value_counts(df, columns)
+    """Count and share of each value, for columns with at most ``max_distinct`` distinct values.
+
+    The value counts are stored once and serve both the per-column totals and
+    the rows kept, so the source is read once.
+    """
+    counts = materialize(value_counts(df, columns), name="profile-value-counts")
     per_column = counts.groupBy("column").agg(
         F.count(F.lit(1)).alias("_distinct"), F.sum("f").alias("_n")
     )
