@@ -140,6 +140,11 @@ def owner_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.owner_monthly_trend_from_prepared(_prepared(spark, tables_dir))
 
 
+def owner_lapse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners with no item sale in the last three months of the data, for win-back lists."""
+    return trends.owner_lapse_from_prepared(_prepared(spark, tables_dir))
+
+
 # --- the transaction table as a database source -----------------------------
 
 

@@ -87,6 +87,58 @@ def owner_monthly_trend_from_prepared(prepared: DataFrame) -> DataFrame:
     return owner_monthly_trend(owner_monthly_sales(prepared))
 
 
+LAPSE_MONTHS = 3
+
+
+def owner_lapse(monthly: DataFrame, lapse_months: int = LAPSE_MONTHS) -> DataFrame:
+    """Owners whose last month with sales is at least ``lapse_months`` before the data's last month.
+
+    ``monthly`` is the owner-month table ``(card_no, y, m, sales)``; months
+    whose time could not be read are left out.  One row per lapsed owner:
+    ``last_y``, ``last_m``, ``months_since`` (calendar months from the owner's
+    last month to the last month of the data), ``active_months`` (months with
+    sales), ``total_sales`` and ``mean_monthly_sales`` over those months.
+    Largest usual spend first, for a win-back list.  The last month of the
+    data is one aggregate over the owner-month table, read as a single value.
+    """
+    dated = monthly.where(F.col("y").isNotNull() & F.col("m").isNotNull()).withColumn(
+        "_month", F.col("y") * 12 + F.col("m") - 1
+    )
+    end = dated.agg(F.max("_month")).collect()[0][0]
+    spark = monthly.sparkSession
+    if end is None:
+        return spark.createDataFrame(
+            [],
+            "card_no bigint, last_y int, last_m int, months_since int, active_months bigint, "
+            "total_sales decimal(32,2), mean_monthly_sales double",
+        )
+    per_owner = dated.groupBy("card_no").agg(
+        F.max("_month").alias("_last"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.sum("sales").alias("total_sales"),
+    )
+    return (
+        per_owner.where(F.lit(end) - F.col("_last") >= lapse_months)
+        .select(
+            "card_no",
+            F.floor(F.col("_last") / 12).cast("int").alias("last_y"),
+            (F.col("_last") % 12 + 1).cast("int").alias("last_m"),
+            (F.lit(end) - F.col("_last")).cast("int").alias("months_since"),
+            "active_months",
+            "total_sales",
+            (F.col("total_sales").cast("double") / F.col("active_months").cast("double")).alias(
+                "mean_monthly_sales"
+            ),
+        )
+        .orderBy(F.col("mean_monthly_sales").desc(), F.col("card_no").asc_nulls_last())
+    )
+
+
+def owner_lapse_from_prepared(prepared: DataFrame, lapse_months: int = LAPSE_MONTHS) -> DataFrame:
+    """Lapsed owners straight from prepared register lines."""
+    return owner_lapse(owner_monthly_sales(prepared), lapse_months)
+
+
 # --- DuckDB SQL stating what the reports above return ----------------------
 
 DEPARTMENT_SHARE_BY_MONTH_SQL = f"""
@@ -113,3 +165,18 @@ FROM (
   WINDOW w AS (PARTITION BY card_no ORDER BY y, m)
 )
 """
+
+OWNER_LAPSE_SQL = f"""
+WITH monthly AS (
+  SELECT card_no, year(trans_date) * 12 + month(trans_date) - 1 AS month, sum(total) AS sales
+  FROM ({PREPARED_LINES_SQL}) WHERE item_sale AND trans_date IS NOT NULL GROUP BY ALL
+),
+owners AS (
+  SELECT card_no, max(month) AS last, count(*) AS active_months, sum(sales) AS total_sales
+  FROM monthly GROUP BY card_no
+)
+SELECT card_no, CAST(last // 12 AS INTEGER) AS last_y, CAST(last % 12 + 1 AS INTEGER) AS last_m,
+  CAST((SELECT max(month) FROM monthly) - last AS INTEGER) AS months_since,
+  active_months, total_sales, CAST(total_sales AS DOUBLE) / active_months AS mean_monthly_sales
+FROM owners WHERE (SELECT max(month) FROM monthly) - last >= {LAPSE_MONTHS}
+"""

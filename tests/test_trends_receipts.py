@@ -93,3 +93,32 @@ def test_receipt_key_separates_tills_and_days(spark):
         ("2016-05-11/2/7", "milk"),
         ("2016-05-12/1/7", "milk"),
     ]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_owner_lapse_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    result = trends.owner_lapse_from_prepared(_prepared(spark, tables))
+    n = assert_same(result, trends.OWNER_LAPSE_SQL, tables)
+    if which == "sf001":
+        assert n > 0
+
+
+def test_owner_lapse_worked_example(spark):
+    monthly = spark.createDataFrame(
+        [
+            (1, 2016, 9, 10.0),
+            (1, 2016, 12, 30.0),
+            (2, 2017, 3, 5.0),
+            (3, 2016, 12, 8.0),
+            (3, 2017, 1, 1.0),
+            (4, None, None, 50.0),
+        ],
+        "card_no bigint, y int, m int, sales double",
+    ).withColumn("sales", F.col("sales").cast("decimal(22,2)"))
+    rows = {r["card_no"]: r for r in trends.owner_lapse(monthly).collect()}
+    # The data ends in March 2017: owner 1 last bought in December 2016 (3 months), owner 3 in January (2).
+    assert set(rows) == {1}
+    assert (rows[1]["last_y"], rows[1]["last_m"], rows[1]["months_since"]) == (2016, 12, 3)
+    assert rows[1]["active_months"] == 2
+    assert rows[1]["mean_monthly_sales"] == pytest.approx(20.0)
