@@ -66,11 +66,28 @@ def frequent_itemsets(
 ) -> DataFrame:
     """``(items, size, count, support)`` for every set of 1..max_size items with enough support.
 
-    ``pairs`` holds distinct ``(key, item)`` rows: one basket per key.  Each
-    level is written to the shared folder, so its plan starts from stored
-    data rather than replaying the levels before it.
+    ``pairs`` holds distinct ``(key, item)`` rows: one basket per key.
+    """
+    return mine_itemsets(pairs, min_support, max_size, key, item)[0]
+
+
+def mine_itemsets(
+    pairs: DataFrame,
+    min_support: float,
+    max_size: int,
+    key: str = "card_no",
+    item: str = "item",
+) -> tuple[DataFrame, int]:
+    """The frequent item sets and the number of baskets they were counted over.
+
+    The pairs are written once to the shared folder, so the basket numbers and
+    the item bitmaps read stored pairs instead of each replaying the plan that
+    built them (typically an aggregate over all register lines).  Each level is
+    written too, so its plan starts from stored data rather than replaying the
+    levels before it.
     """
     threshold = _fraction(min_support)
+    pairs = materialize(pairs.select(key, item), name="basket-pairs")
     numbers = materialize(basket_numbers(pairs.select(key).distinct(), key), name="baskets")
     n_baskets = numbers.count()
     bitmaps = materialize(item_bitmaps(pairs, numbers, key, item), name="item-bitmaps")
@@ -151,12 +168,13 @@ def frequent_itemsets(
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
-    return result.select(
+    itemsets = result.select(
         "items",
         F.col("size").cast("int"),
         "count",
         (F.col("count") / F.lit(float(n_baskets))).alias("support"),
     )
+    return itemsets, n_baskets
 
 
 def association_rules(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grocerlens.functions import item_key
-from grocerlens.operators.itemsets import association_rules, frequent_itemsets
+from grocerlens.operators.itemsets import association_rules, frequent_itemsets, mine_itemsets
 from grocerlens.plans.sales import PREPARED_LINES_SQL
 
 MIN_SUPPORT = 0.2
@@ -88,8 +88,7 @@ def basket_rules(
     max_size: int = MAX_RULE_SIZE,
 ) -> DataFrame:
     """Rules of min_size..max_size items in all (lhs plus one rhs item) with enough support and confidence."""
-    sets = basket_itemsets(pairs, min_support, max_size)
-    n_baskets = pairs.select("card_no").distinct().count()
+    sets, n_baskets = mine_itemsets(pairs, min_support, max_size, key="card_no", item="description")
     return association_rules(sets, n_baskets, min_confidence, min_size, max_size)
 
 
