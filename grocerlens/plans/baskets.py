@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from grocerlens.functions import item_key
 from grocerlens.operators.itemsets import association_rules, frequent_itemsets, mine_itemsets
 from grocerlens.plans.sales import PREPARED_LINES_SQL
+from grocerlens.workspace import materialize
 
 MIN_SUPPORT = 0.2
 MIN_CONFIDENCE = 0.5
@@ -47,8 +48,10 @@ def owner_item_matrix(pairs: DataFrame, n_owners: int = 10, n_items: int = 20) -
 
     Only ``n_owners`` card numbers and ``n_items`` descriptions reach the
     driver (two top-n queries); the held flags come from the pairs table.
+    The pairs serve all three steps, so they are written once first.
     """
     spark = pairs.sparkSession
+    pairs = materialize(pairs.select("card_no", "description"), name="matrix-pairs")
     owners = [r[0] for r in pairs.select("card_no").distinct().orderBy("card_no").limit(n_owners).collect()]
     items = [r[0] for r in pairs.select("description").distinct().orderBy("description").limit(n_items).collect()]
     grid = spark.createDataFrame(
@@ -63,7 +66,11 @@ def owner_item_matrix(pairs: DataFrame, n_owners: int = 10, n_items: int = 20) -
 
 
 def popular_items(baskets: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` items held in most baskets, with their share of baskets."""
+    """The ``n`` items held in most baskets, with their share of baskets.
+
+    The baskets are counted and exploded, so they are written once first.
+    """
+    baskets = materialize(baskets.select("items"), name="popular-baskets")
     n_baskets = baskets.count()
     return (
         baskets.select(F.explode("items").alias("description"))
