@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grocerlens.plans.sales import PREPARED_LINES_SQL, item_sales, owner_monthly_sales
+from grocerlens.workspace import materialize
 
 
 def department_share_by_month(prepared: DataFrame) -> DataFrame:
@@ -98,25 +99,23 @@ def owner_lapse(monthly: DataFrame, lapse_months: int = LAPSE_MONTHS) -> DataFra
     ``last_y``, ``last_m``, ``months_since`` (calendar months from the owner's
     last month to the last month of the data), ``active_months`` (months with
     sales), ``total_sales`` and ``mean_monthly_sales`` over those months.
-    Largest usual spend first, for a win-back list.  The last month of the
-    data is one aggregate over the owner-month table, read as a single value.
+    Largest usual spend first, for a win-back list.
     """
     dated = monthly.where(F.col("y").isNotNull() & F.col("m").isNotNull()).withColumn(
         "_month", F.col("y") * 12 + F.col("m") - 1
     )
-    end = dated.agg(F.max("_month")).collect()[0][0]
-    spark = monthly.sparkSession
-    if end is None:
-        return spark.createDataFrame(
-            [],
-            "card_no bigint, last_y int, last_m int, months_since int, active_months bigint, "
-            "total_sales decimal(32,2), mean_monthly_sales double",
-        )
-    per_owner = dated.groupBy("card_no").agg(
-        F.max("_month").alias("_last"),
-        F.count(F.lit(1)).alias("active_months"),
-        F.sum("sales").alias("total_sales"),
+    # One row per owner, stored once; the data's last month is the latest of
+    # the owners' last months, so the source is aggregated only once.
+    per_owner = materialize(
+        dated.groupBy("card_no").agg(
+            F.max("_month").alias("_last"),
+            F.count(F.lit(1)).alias("active_months"),
+            F.sum("sales").alias("total_sales"),
+        ),
+        name="owner-last-months",
     )
+    # With no dated month there are no owners either, and any end gives no rows.
+    end = per_owner.agg(F.max("_last")).collect()[0][0] or 0
     return (
         per_owner.where(F.lit(end) - F.col("_last") >= lapse_months)
         .select(
