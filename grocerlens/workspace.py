@@ -58,13 +58,14 @@ def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
     return spark.read.parquet(path)
 
 
-def ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> str | None:
     """Make this package importable by Python workers (once per session).
 
     Operators that run NumPy or pandas inside tasks need the package on the
     executors.  The package is zipped in memory, written into the shared
     folder and added with ``addPyFile``, which Spark distributes to every
     executor.  A remote shared folder is written through Hadoop's file system.
+    Returns the archive's path, or None when this session already has it.
     """
     import io
     import os
@@ -72,7 +73,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     if getattr(sc, "_grocerlens_shipped", False):
-        return
+        return None
     package_dir = os.path.dirname(os.path.abspath(__file__))
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as zf:
@@ -98,3 +99,4 @@ def ship_package(spark: SparkSession) -> None:
             fh.write(buffer.getvalue())
     sc.addPyFile(archive)
     sc._grocerlens_shipped = True
+    return archive

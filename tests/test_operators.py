@@ -45,3 +45,17 @@ def test_sample_is_exact_repeatable_and_a_submultiset(spark):
     assert len(first) == 10 and first == again
     small = spark.createDataFrame([(1,), (1,), (2,)], "a int")
     assert sorted(r.a for r in sample_rows(small, 10, seed=1).collect()) == [1, 1, 2]
+
+
+def test_package_archive_holds_the_package(spark):
+    import zipfile
+
+    from grocerlens.workspace import ship_package
+
+    spark.sparkContext._grocerlens_shipped = False
+    archive = ship_package(spark)
+    local = archive[len("file:") :] if archive.startswith("file:") else archive
+    names = zipfile.ZipFile(local).namelist()
+    assert "grocerlens/workspace.py" in names
+    assert "grocerlens/operators/kmedoids.py" in names
+    assert ship_package(spark) is None
