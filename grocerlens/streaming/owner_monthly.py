@@ -10,6 +10,15 @@ Each micro-batch's updated totals are written to ``updates/batch_id=<n>``
 with overwrite, so a batch replayed after a failure rewrites the same folder
 instead of adding rows twice.  The current table is the latest total of every
 key across those folders.
+
+So that reading the current table does not cost more with every batch the
+stream has run, every ``compact_every`` batches the current table is also
+written as ``snapshots/batch_id=<n>``.  A reader starts from the latest
+finished snapshot and adds only the updates after it.  Snapshots only save
+work: the update folders are kept, so a snapshot that was cut short by a
+failure is ignored (it has no ``_SUCCESS`` marker) and the result is the same.
+A snapshot is built from earlier snapshots only, so a replayed batch never
+reads the folder it rewrites.
 """
 
 from __future__ import annotations
@@ -22,6 +31,7 @@ from grocerlens.plans.sales import owner_monthly_sales, prepare_transactions
 from grocerlens.sources.transactions import TRANSACTION_SCHEMA
 
 KEYS = ("card_no", "y", "m")
+COMPACT_EVERY = 100
 
 
 def start_owner_monthly_stream(
@@ -32,6 +42,7 @@ def start_owner_monthly_stream(
     file_pattern: str = "pos_lines*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream from Parquet files of register lines in ``source_dir``."""
     reader = spark.readStream.schema(TRANSACTION_SCHEMA).option("pathGlobFilter", file_pattern)
@@ -42,6 +53,9 @@ def start_owner_monthly_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot = current_owner_monthly(batch.sparkSession, out_dir, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{out_dir}/snapshots/batch_id={batch_id}")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir
@@ -50,9 +64,38 @@ def start_owner_monthly_stream(
     return writer.start()
 
 
-def current_owner_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The kept-current table: each key's total from the latest batch that updated it."""
+def finished_snapshots(spark: SparkSession, out_dir: str) -> list[int]:
+    """Batch ids of the snapshots whose write completed, in ascending order."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def current_owner_monthly(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The kept-current table: each key's total from the latest batch that updated it.
+
+    With ``upto``, the table as of that batch, built from snapshots taken
+    before it; without, the table after the last written batch.
+    """
+    snapshots = [b for b in finished_snapshots(spark, out_dir) if upto is None or b < upto]
     updates = spark.read.parquet(f"{out_dir}/updates")
-    return updates.groupBy(*KEYS).agg(
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    latest = updates.select(*KEYS, "sales", "batch_id")
+    if snapshots:
+        base_id = snapshots[-1]
+        base = spark.read.parquet(f"{out_dir}/snapshots/batch_id={base_id}").select(
+            *KEYS, "sales", F.lit(base_id).cast("int").alias("batch_id")
+        )
+        latest = base.unionByName(latest.where(F.col("batch_id") > base_id))
+    return latest.groupBy(*KEYS).agg(
         F.max_by("sales", "batch_id").cast("decimal(22,2)").alias("sales")
     )
