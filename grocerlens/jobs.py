@@ -293,6 +293,11 @@ def receipt_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(receipts.receipt_rules(pairs), name="receipt-rules")
 
 
+def receipt_rules_by_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten receipt rules with the highest lift, in readable form."""
+    return baskets.top_rules(receipt_rules(spark, tables_dir), "lift")
+
+
 # --- till export files ---------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from grocerlens.plans import receipts, sales, trends
+from grocerlens.plans import baskets, receipts, sales, trends
 from grocerlens.workspace import read_table
 from tests.compare import assert_same
 
@@ -67,7 +67,9 @@ def test_receipt_rules_match_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     prepared = _prepared(spark, tables)
     pairs = receipts.receipt_item_pairs(prepared, sales.top_items(prepared))
-    n = assert_same(receipts.receipt_rules(pairs), receipts.RECEIPT_RULES_SQL, tables)
+    rules = receipts.receipt_rules(pairs).cache()
+    n = assert_same(rules, receipts.RECEIPT_RULES_SQL, tables)
+    assert_same(baskets.top_rules(rules, "lift"), receipts.RECEIPT_RULES_BY_LIFT_SQL, tables)
     if which == "sf001":
         assert n > 0
 
