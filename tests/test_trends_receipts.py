@@ -124,3 +124,29 @@ def test_owner_lapse_worked_example(spark):
     assert (rows[1]["last_y"], rows[1]["last_m"], rows[1]["months_since"]) == (2016, 12, 3)
     assert rows[1]["active_months"] == 2
     assert rows[1]["mean_monthly_sales"] == pytest.approx(20.0)
+
+
+def test_receipt_rules_worked_example(spark):
+    pairs = spark.createDataFrame(
+        [
+            ("r1", "eggs"),
+            ("r1", "milk"),
+            ("r2", "eggs"),
+            ("r2", "milk"),
+            ("r3", "milk"),
+            ("r4", "bread"),
+        ],
+        "receipt string, description string",
+    )
+    rules = {
+        (tuple(r["lhs"]), r["rhs"]): r
+        for r in receipts.receipt_rules(pairs, min_support=0.5, min_confidence=0.3).collect()
+    }
+    # Four receipts; milk in 3, eggs in 2, both in 2; bread (1 of 4) is below support.
+    assert set(rules) == {(("eggs",), "milk"), (("milk",), "eggs")}
+    eggs_milk = rules[(("eggs",), "milk")]
+    assert (eggs_milk["count"], eggs_milk["support"], eggs_milk["confidence"]) == (2, 0.5, 1.0)
+    assert eggs_milk["lift"] == pytest.approx(4 / 3)
+    milk_eggs = rules[(("milk",), "eggs")]
+    assert milk_eggs["confidence"] == pytest.approx(2 / 3)
+    assert milk_eggs["lift"] == pytest.approx(4 / 3)
