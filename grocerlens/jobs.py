@@ -259,7 +259,8 @@ def owner_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return baskets.popular_items(baskets.owner_baskets(_pairs(spark, tables_dir)))
+    """The twenty items held in the most owner baskets, counted from the owner-item pairs."""
+    return baskets.popular_items_from_pairs(_pairs(spark, tables_dir))
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,24 @@ def popular_items(baskets: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def popular_items_from_pairs(pairs: DataFrame, n: int = 20) -> DataFrame:
+    """``popular_items`` computed from the distinct owner-item pairs, without building baskets.
+
+    The pairs are distinct, so the number of baskets holding an item is the
+    item's number of pairs, and the number of baskets is the number of
+    owners.  This skips the shuffle that gathers each owner's items.
+    """
+    pairs = materialize(pairs.select("card_no", "description"), name="popular-pairs")
+    n_baskets = pairs.select("card_no").distinct().count()
+    return (
+        pairs.groupBy("description")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .withColumn("share", F.col("count") / F.lit(float(max(n_baskets, 1))))
+        .orderBy(F.col("count").desc(), F.col("description"))
+        .limit(n)
+    )
+
+
 def basket_itemsets(pairs: DataFrame, min_support: float = MIN_SUPPORT, max_size: int = MAX_RULE_SIZE) -> DataFrame:
     """Frequent item sets of 1..max_size items over the owner baskets."""
     return frequent_itemsets(pairs, min_support, max_size, key="card_no", item="description")

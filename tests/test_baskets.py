@@ -86,3 +86,13 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = {tuple(r["items"]): r["count"] for r in baskets.basket_itemsets(pairs).collect()}
     b = {tuple(r["items"]): r["count"] for r in baskets.basket_itemsets(pairs.repartition(3)).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_popular_items_from_pairs_equal_the_basket_count(spark, request, which):
+    tables = request.getfixturevalue(which)
+    pairs = _pairs(spark, tables)
+    from_baskets = baskets.popular_items(baskets.owner_baskets(pairs), n=1000)
+    from_pairs = baskets.popular_items_from_pairs(pairs, n=1000)
+    assert from_baskets.count() > 0
+    assert from_baskets.exceptAll(from_pairs).isEmpty() and from_pairs.exceptAll(from_baskets).isEmpty()
