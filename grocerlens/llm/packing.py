@@ -165,7 +165,7 @@ def pack(
                 yield _pieces(schedule, rows[first:last])
                 first = last
 
-    placed = stored.join(parts.select("queue", "part", "part_start"), ["queue", "part"]).select(
+    placed = stored.join(F.broadcast(parts.select("queue", "part", "part_start")), ["queue", "part"]).select(
         "queue",
         (F.col("part_start") + F.col("start_in_part")).alias("at"),
         "doc_id",

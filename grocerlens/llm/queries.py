@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grocerlens.llm import chat_format, packing, shards, token_blocks
+from grocerlens.llm import chat_format, packing, shards, token_blocks, toxicity
 from grocerlens.workspace import new_output_dir, read_table
 
 
@@ -80,3 +80,24 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "formatted_chars",
         "round_trip",
     )
+
+
+#: A document counts as toxic from this score on.
+TOXIC_SCORE = 0.7
+
+
+def _held_out(doc_id: str) -> Column:
+    """Whether a document's label is kept from training."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for toxicity, learning from two thirds of the labels."""
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out("doc_id"))
+    scores = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), labels)
+    return scores.select(
+        "doc_id",
+        _held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )

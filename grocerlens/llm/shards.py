@@ -48,7 +48,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 8) -> DataFrame:
     in_part = Window.partitionBy("part").orderBy("doc_id", "size", "text_crc32")
     through = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("bytes_before") + F.sum("size").over(through) - F.expr("size - size div 2")
-    placed = stored.join(parts, "part").select(
+    placed = stored.join(F.broadcast(parts), "part").select(
         "doc_id",
         "size",
         "text_crc32",

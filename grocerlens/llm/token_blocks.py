@@ -124,6 +124,6 @@ def read_token_blocks(spark: SparkSession, folder: str) -> DataFrame:
     docs = map_batches(
         blocks, unpack, "file int, doc_id bigint, start_in_file bigint, n_tokens bigint, ids binary"
     )
-    return docs.join(files, "file").select(
+    return docs.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"
     )
