@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grocerlens.llm import chat_format, packing, shards, token_blocks, toxicity
+from grocerlens.llm import chat_format, decontamination, packing, shards, token_blocks, toxicity
 from grocerlens.workspace import new_output_dir, read_table
 
 
@@ -101,3 +101,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, copied or edited, with the item and score."""
+    return decontamination.find_benchmark_items(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
