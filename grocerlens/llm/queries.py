@@ -7,11 +7,21 @@ return, so that results of different runs can be compared in a few columns.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grocerlens.llm import chat_format, decontamination, packing, shards, token_blocks, toxicity
+from grocerlens.llm import (
+    chat_format,
+    decontamination,
+    packing,
+    private_data,
+    repeated_spans,
+    shards,
+    token_blocks,
+    toxicity,
+)
 from grocerlens.workspace import new_output_dir, read_table
 
 
@@ -108,3 +118,21 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_benchmark_items(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     )
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's ``spark.grocerlens.surrogateKey``, or a new random key."""
+    return spark.conf.get("spark.grocerlens.surrogateKey", None) or secrets.token_hex(16)
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return private_data.replace_private_data(docs, surrogate_key(spark))
+
+
+def without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every repeated run of 35 words from all documents and digest what is left."""
+    return repeated_spans.remove_repeated_spans(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
