@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 from grocerlens.workspace import ship_package
 
@@ -16,12 +16,13 @@ SLICE_ROWS = 256
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
+    df: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]],
+    schema: str | StructType,
 ) -> DataFrame:
     """``df`` mapped by ``function``, which gets slices of Arrow batches and yields lists of columns."""
     ship_package(df.sparkSession)
-    spark_schema = _parse_datatype_string(schema)
-    assert isinstance(spark_schema, StructType)
+    spark_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from grocerlens.llm.batches import map_batches
 from grocerlens.llm.words import mix, word_hashes
@@ -69,10 +70,9 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     ``texts`` maps a text column to the name of its fingerprint's column; the text
     columns are left out of the result.
     """
-    kept = [name for name in docs.columns if name not in texts]
-    types = {field.name: field.dataType.simpleString() for field in docs.schema}
-    schema = ", ".join(
-        [f"`{name}` {types[name]}" for name in kept] + [f"`{name}` string" for name in texts.values()]
+    kept = [name for name in docs.columns if name not in texts and name not in texts.values()]
+    schema = StructType(
+        [*(docs.schema[name] for name in kept), *(StructField(name, StringType()) for name in texts.values())]
     )
 
     def run(slices):

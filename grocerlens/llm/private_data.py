@@ -191,8 +191,10 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     among them, stay as they are.  Rows are neither dropped nor merged, and rows with
     equal or null doc_ids are told apart by their text.
     """
-    found = docs.where(F.regexp_like("text", F.lit(_ANY)))
-    clean = docs.where(~F.coalesce(F.regexp_like("text", F.lit(_ANY)), F.lit(False)))
+    docs = docs.drop("n_replaced")
+    rows = docs.select("doc_id", F.col("text").cast("string"), F.struct("*").alias("row"))
+    has_any = F.coalesce(F.regexp_like("text", F.lit(_ANY)), F.lit(False))
+    found = rows.where(has_any)
     mentions = materialize(
         found.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .select(
@@ -217,8 +219,8 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
         lambda plain, written: F.concat(plain, F.coalesce(written, F.lit(""))),
     )
     same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    replaced = found.join(by_text, same).withColumns(
-        {"text": F.array_join(pieces, ""), "n_replaced": F.size("surrogates")}
+    replaced = found.join(by_text, same).select(
+        F.col("row").withField("text", F.array_join(pieces, "")).alias("row"), F.size("surrogates").alias("n_replaced")
     )
-    columns = [F.col(f"`{name}`") for name in docs.columns] + [F.col("n_replaced")]
-    return replaced.select(*columns).unionByName(clean.withColumn("n_replaced", F.lit(0)).select(*columns))
+    clean = rows.where(~has_any).select("row", F.lit(0).alias("n_replaced"))
+    return replaced.unionByName(clean).select("row.*", "n_replaced")

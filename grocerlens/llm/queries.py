@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from grocerlens.llm import (
     chat_format,
     decontamination,
+    jaccard_join,
     packing,
     private_data,
     repeated_spans,
@@ -136,3 +137,8 @@ def without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_spans.remove_repeated_spans(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that each document belongs to."""
+    return jaccard_join.group_near_duplicates(read_table(spark, tables_dir, "documents"))
