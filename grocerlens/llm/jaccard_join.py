@@ -9,23 +9,25 @@ common.  The result is each text's component, the texts that it reaches by links
 3. Linked sets have one of their rarest shingles in common, so these lead to the
    candidates.  Small sets enumerate pairs of them, large sets scan the lists of sets
    that hold each one.  The boundary is where the two together cost least.
-4. In each list one set is compared with all others.  Sets already in one component
-   aren't compared again, so a group of thousands of near copies needs about as many
-   comparisons as it has members.  This goes on until no two sets of a list that
-   could link are left uncompared in different components.
+4. In each list one set is compared with all others, which joins most near copies.
+   Sets that share lists but are still in different components are then compared in
+   blocks, many at once by matrix product; blocks within one component are skipped.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grocerlens.llm.batches import map_batches
+from grocerlens.llm.batches import keep_shared, map_batches
 from grocerlens.llm.words import mix, run_hashes, word_hashes
 from grocerlens.workspace import materialize
 
 SHINGLE_WORDS = 5
+#: Sets of a block; two blocks are compared at once.
+BLOCK_SETS = 256
 #: Linked sets share at least this part of their union: LINK[0] / LINK[1].
 LINK = (4, 5)
 
@@ -109,19 +111,13 @@ def _suspects(texts: DataFrame, classes: DataFrame) -> DataFrame:
             if keys:
                 yield [np.concatenate(found).view(np.int64), keys, sizes]
 
-    dealt = map_batches(texts, slice_sets, "hash bigint, key bigint, size int").repartition("hash")
-    shared = (
-        dealt.groupBy("hash")
-        .agg(F.min("key").alias("one"), F.max("key").alias("other"))
-        .where("one != other")
-        .select("hash")
-    )
+    shared = keep_shared(map_batches(texts, slice_sets, "hash bigint, key bigint, size int"), "key")
     partner = F.ceil(F.col("size") * LINK[0] / LINK[1])
     keys = (
-        dealt.join(shared.hint("shuffle_hash"), "hash")
+        shared.distinct()
         .groupBy("key", "size")
-        .agg(F.countDistinct("hash").alias("n_shared"))
-        .where(F.col("n_shared") >= 1 + F.floor(partner * 3 / 20))
+        .count()
+        .where(F.col("count") >= 1 + F.floor(partner * 3 / 20))
         .select("key", F.col("size").cast("bigint").alias("n_shingles"))
     )
     chosen = classes.join(keys, ["key", "n_shingles"], "left_semi").select(F.col("first_id").alias("doc_id"))
@@ -142,10 +138,10 @@ def _suspects(texts: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _candidate_lists(spark: SparkSession, suspects: DataFrame) -> DataFrame:
     """Lists (list_id, set_id, size) such that any two linked sets share one."""
-    dealt = suspects.select("set_id", "size", F.explode("shingles").alias("hash")).repartition("hash")
-    shared = dealt.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1")
+    shingles = suspects.select("set_id", "size", F.explode("shingles").alias("hash"))
+    shared = shingles.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1")
     by_set = (
-        dealt.join(shared.hint("shuffle_hash"), "hash")
+        shingles.join(shared, "hash")
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "hash"))).alias("shared"))
         # a linked set holds one of the rarest fifth and one more; those that no other set holds come first
@@ -190,49 +186,91 @@ def _candidate_lists(spark: SparkSession, suspects: DataFrame) -> DataFrame:
 
 def _components(spark: SparkSession, suspects: DataFrame, lists: DataFrame) -> DataFrame:
     """The smallest set_id that each set reaches by links: set_id, component."""
-    labels = suspects.select("set_id", F.col("set_id").alias("component"))
-    waiting = lists
-    while True:
-        open_lists = waiting.join(labels, "set_id")
-        mixed = open_lists.groupBy("list_id").agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.count("*").alias("members"),
-            F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id", "component", "size")).alias("pivot"),
-        )
-        waiting = materialize(
-            open_lists.join(mixed.where("low != high").drop("low", "high"), "list_id"), spark, "open-lists"
-        )
-        rows, pairs = waiting.agg(F.count("*"), F.coalesce(F.sum("members") / 2, F.lit(0))).first()
-        if not rows:
-            return labels
-        all_pairs = pairs <= 8 * rows  # short lists: compare all their members at once
-        if all_pairs:
-            other = waiting.select(
-                "list_id", F.struct("set_id", "component", "size").alias("pivot")
-            )
-            candidates = waiting.drop("pivot").join(other, "list_id").where("set_id < pivot.set_id")
-        else:
-            candidates = waiting.where("set_id != pivot.set_id")
-        candidates = (
-            candidates.where("component != pivot.component")
-            .where(f"{LINK[1]} * least(size, pivot.size) >= {LINK[0]} * greatest(size, pivot.size)")
-            .select("set_id", F.col("pivot.set_id").alias("other_id"))
-            .distinct()
-        )
-        links = _linked(suspects, candidates).join(labels, "set_id")
-        ends = links.join(labels.toDF("other_id", "other_component"), "other_id")
-        merged = connect(materialize(ends.select("component", "other_component").distinct(), spark, "links"))
-        labels = materialize(
-            labels.join(merged.toDF("component", "lowest"), "component", "left").select(
-                "set_id", F.coalesce("lowest", "component").alias("component")
-            ),
-            spark,
-            "components",
-        )
-        if all_pairs:
-            return labels
-        waiting = waiting.where("set_id != pivot.set_id").select("list_id", "set_id", "size")
+    pivots = lists.groupBy("list_id").agg(F.max(F.struct("set_id", "size")).alias("pivot"))
+    stars = materialize(
+        lists.join(pivots, "list_id")
+        .where("set_id != pivot.set_id")
+        .select("set_id", "size", F.col("pivot.set_id").alias("other_id"), F.col("pivot.size").alias("other_size"))
+        .distinct(),
+        spark,
+        "candidate-stars",
+    )
+    close = f"{LINK[1]} * least(size, other_size) >= {LINK[0]} * greatest(size, other_size)"
+    links = materialize(_linked(suspects, stars.where(close).select("set_id", "other_id")), spark, "links")
+    labels = suspects.select("set_id").join(connect(links).toDF("set_id", "component"), "set_id", "left")
+    families = connect(stars.select("set_id", "other_id")).toDF("set_id", "family")
+    members = materialize(
+        labels.join(families, "set_id").select("set_id", F.coalesce("component", "set_id").alias("component"), "family"),
+        spark,
+        "candidate-families",
+    )
+    merged = connect(materialize(_compare_blocks(suspects, members), spark, "more-links")).toDF("component", "lowest")
+    return members.join(merged, "component", "left").select(
+        "set_id", F.coalesce("lowest", "component").alias("component")
+    )
+
+
+def _compare_blocks(suspects: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between different components of a family: component, other_component.
+
+    A component that fills a block has blocks of its own; the rest of a family shares blocks.
+    """
+    owner = F.when(F.col("size") >= BLOCK_SETS, F.col("component").cast("string")).otherwise("")
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("size")).withColumn("owner", owner)
+    owners = sizes.groupBy("family", "owner").agg(
+        F.ceil(F.sum("size") / BLOCK_SETS).alias("n_blocks"), F.count("*").alias("components")
+    )
+    blocks = owners.select(
+        "family", "owner", "components", F.explode(F.expr("sequence(1, n_blocks)")).alias("number")
+    ).withColumn("block", F.concat_ws(":", "owner", "number"))
+    others = blocks.select("family", F.col("owner").alias("other_owner"), F.col("block").alias("other"))
+    uses = (
+        blocks.join(others, "family")
+        .where("block <= other and (owner != other_owner or components > 1)")
+        .select("family", "block", "other", F.explode(F.array_distinct(F.array("block", "other"))).alias("own"))
+        .select("family", F.col("own").alias("block"), F.concat_ws("/", "family", "block", "other").alias("pair"))
+    )
+    dealt = (
+        members.join(sizes.select("component", "owner"), "component")
+        .join(owners, ["family", "owner"])
+        .withColumn("block", F.concat_ws(":", "owner", F.pmod(F.xxhash64("set_id"), "n_blocks") + 1))
+        .join(uses, ["family", "block"])
+        .select("set_id", "component", "pair")
+        .join(suspects.select("set_id", "shingles"), "set_id")
+    )
+    schema = "component bigint, other_component bigint"
+
+    def compare(table: pa.Table) -> pa.Table:
+        components = table["component"].to_pylist()
+        sets = [one.values.to_numpy() for one in table["shingles"]]
+        linked = _linked_matrix(sets)
+        lowest = {component: component for component in components}
+        found = []
+        for left, right in zip(*np.nonzero(np.triu(linked, 1)), strict=True):
+            one, other = lowest[components[left]], lowest[components[right]]
+            if one != other:  # the first link between two groups joins them
+                found.append((min(one, other), max(one, other)))
+                lowest = {name: min(one, other) if low in (one, other) else low for name, low in lowest.items()}
+        columns = [[pair[side] for pair in found] for side in (0, 1)]
+        return pa.table([pa.array(column, pa.int64()) for column in columns], names=["component", "other_component"])
+
+    return dealt.groupBy("pair").applyInArrow(compare, schema)
+
+
+def _linked_matrix(sets: list[np.ndarray]) -> np.ndarray:
+    """Which of some sets link with which, as a square matrix of booleans."""
+    sizes = np.array([len(one) for one in sets], dtype=np.int64)
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(place, kind="stable")
+    place, row = place[order], row[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    for first in range(0, len(values), 4096):
+        own = slice(*np.searchsorted(place, [first, first + 4096]))
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[row[own], place[own] - first] = 1
+        common += holds @ holds.T
+    return LINK[1] * common >= LINK[0] * (sizes[:, None] + sizes - common)
 
 
 def _linked(suspects: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grocerlens.llm.batches import map_batches
+from grocerlens.llm.batches import keep_shared, map_batches
 from grocerlens.llm.words import run_hashes, word_hashes
 
 
@@ -75,20 +75,16 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
             if ids:
                 yield [np.concatenate(found).view(np.int64), ids]
 
-    def repeated(found: DataFrame) -> DataFrame:
-        """Rows of ``found`` whose hash more than one row has; both uses share one shuffle."""
-        dealt = found.repartition("hash")
-        several = dealt.groupBy("hash").count().where("count > 1").select("hash")
-        return dealt.join(several.hint("shuffle_hash"), "hash")
-
-    anchors = repeated(map_batches(texts, find_anchors, "hash bigint, doc_id bigint"))
+    anchors = keep_shared(map_batches(texts, find_anchors, "hash bigint, doc_id bigint"))
     by_doc = anchors.groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
-    suspects = texts.join(by_doc, "doc_id")
+    suspects = texts.join(by_doc, "doc_id", "left")  # all texts, so that both joins share one shuffle of them
 
     def find_windows(slices):
         for piece in slices:
             ids, starts, found = [], [], []
             for doc_id, text, shared in zip(*(column.to_pylist() for column in piece.columns), strict=True):
+                if not shared:
+                    continue
                 hashes = word_hashes(split_words(text))
                 least = window_anchors(hashes, window, anchor)[1]
                 at = np.flatnonzero(np.isin(least, np.array(shared, dtype=np.int64).view(np.uint64)))
@@ -98,7 +94,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
             if ids:
                 yield [np.concatenate(found).view(np.int64), ids, np.concatenate(starts)]
 
-    windows = repeated(map_batches(suspects, find_windows, "hash bigint, doc_id bigint, start int"))
+    windows = keep_shared(map_batches(suspects, find_windows, "hash bigint, doc_id bigint, start int"))
     spans = windows.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
     def remove(slices):
