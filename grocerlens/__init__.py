@@ -3,7 +3,7 @@
 The library reads register lines (from Parquet tables, from the tills' raw
 delimited export files, or as a stream), cleans them, reports sales by owner,
 month, department and product, profiles result tables, segments owners with
-k-medoids and affinity propagation, and mines association rules from owners'
+k-medoids, and mines association rules from owners'
 purchase histories.  Every step is a Spark job that returns a DataFrame.
 
 Layout:

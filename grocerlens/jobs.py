@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.functions import is_item_sale
+from grocerlens.operators.sampling import with_source_row
 from grocerlens.plans import (
     baskets,
     departments,
-    exemplars,
     explore,
     exports,
     profiles,
@@ -25,7 +25,7 @@ from grocerlens.plans import (
 )
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
 from grocerlens.streaming import owner_monthly, till_ingest
-from grocerlens.workspace import materialize, new_output_dir, read_table
+from grocerlens.workspace import materialize, new_output_dir, one_table, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.sample_transactions(_lines(spark, tables_dir))
+    return explore.sample_transactions(with_source_row(_lines(spark, tables_dir)))
 
 
 def transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.search_products(_lines(spark, tables_dir))
+    return explore.search_products(with_source_row(_lines(spark, tables_dir)))
 
 
 def owner_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,51 +360,15 @@ def profile_segment_assignments(spark: SparkSession, tables_dir: str) -> DataFra
     return _profile_segments(spark, tables_dir)[1].assignments
 
 
-# --- exemplar clustering -------------------------------------------------------
-
-
-def _spend_exemplars(spark: SparkSession, tables_dir: str):
-    features = materialize(sales.owner_features(_prepared(spark, tables_dir)), name="owner-features")
-    return features, exemplars.spend_exemplars(features)
-
-
-def _profile_exemplars(spark: SparkSession, tables_dir: str):
-    profile = materialize(departments.rank_profile_from_prepared(_prepared(spark, tables_dir)), name="rank-profile")
-    return profile, exemplars.profile_exemplars(profile)
-
-
-def spend_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exemplars.exemplar_table(_spend_exemplars(spark, tables_dir)[1], segments.SPEND_FEATURES)
-
-
-def spend_exemplar_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exemplars.exemplar_clusters(_spend_exemplars(spark, tables_dir)[1])
-
-
-def spend_exemplar_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _spend_exemplars(spark, tables_dir)[1].summary
-
-
-def spend_exemplar_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _spend_exemplars(spark, tables_dir)[1].trace
-
-
-def spend_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features, result = _spend_exemplars(spark, tables_dir)
-    return exemplars.spend_chart(features, result)
-
-
-def profile_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exemplars.exemplar_table(_profile_exemplars(spark, tables_dir)[1], segments.PROFILE_FEATURES)
-
-
-def profile_exemplar_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _profile_exemplars(spark, tables_dir)[1].trace
+def segment_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners' positions on each pair of spend features, with their cluster and its medoid."""
+    features, result = _spend_segments(spark, tables_dir)
+    return segments.segment_chart(features, result)
 
 
-def profile_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profile, result = _profile_exemplars(spark, tables_dir)
-    return exemplars.profile_chart(profile, result)
+def owner_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many owners of each first month still buy in the months after it."""
+    return trends.owner_retention(sales.owner_monthly_sales(_prepared(spark, tables_dir)))
 
 
 # --- streaming ---------------------------------------------------------------------
@@ -413,7 +377,9 @@ def profile_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_till_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the export ingest stream over the available files, then return the typed rows."""
     out = new_output_dir(spark, "stream-ingest")
-    query = till_ingest.start_till_ingest_stream(spark, tables_dir, f"{out}/tables", f"{out}/checkpoint")
+    query = till_ingest.start_till_ingest_stream(
+        spark, one_table(tables_dir, "pos_export"), f"{out}/tables", f"{out}/checkpoint"
+    )
     query.awaitTermination()
     return till_ingest.ingested_lines(spark, f"{out}/tables")
 
@@ -421,7 +387,9 @@ def streaming_till_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_owner_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the monthly sales stream over the available files, then return the current table."""
     out = new_output_dir(spark, "stream-monthly")
-    query = owner_monthly.start_owner_monthly_stream(spark, tables_dir, f"{out}/tables", f"{out}/checkpoint")
+    query = owner_monthly.start_owner_monthly_stream(
+        spark, one_table(tables_dir, "pos_lines"), f"{out}/tables", f"{out}/checkpoint"
+    )
     query.awaitTermination()
     return owner_monthly.current_owner_monthly(spark, f"{out}/tables")
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grocerlens.operators.cumulative import cumulative_counts
@@ -195,6 +195,10 @@ def association_rules(
         F.col("items")[0].alias("rhs"), F.col("count").alias("rhs_count")
     )
     n = F.lit(float(n_baskets))
+
+    def whole(name: str) -> Column:  # products of two counts don't fit into a long
+        return F.col(name).cast("decimal(19,0)")
+
     return (
         rules.join(lhs_counts, "lhs")
         .join(rhs_counts, "rhs")
@@ -207,8 +211,8 @@ def association_rules(
             # One division of exact integers, so rules with equal lift as
             # fractions get equal doubles and sort deterministically.
             (
-                (F.col("count") * F.lit(n_baskets)).cast("double")
-                / (F.col("lhs_count") * F.col("rhs_count")).cast("double")
+                (whole("count") * F.lit(n_baskets).cast("decimal(19,0)")).cast("double")
+                / (whole("lhs_count") * whole("rhs_count")).cast("double")
             ).alias("lift"),
             F.col("count").cast("long").alias("count"),
         )

@@ -24,9 +24,20 @@ def sample_rows(
     The draw depends only on ``seed`` and the row contents (``key_columns``,
     all columns by default), so the same seed over the same data gives the
     same rows however the data is partitioned.
+    Equal rows get equal keys and are drawn together; where rows can repeat, give
+    ``source_row`` of ``with_source_row`` as the key.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
     cols = list(key_columns or df.columns)
     draw = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
     return df.orderBy(draw).limit(n)
+
+
+#: Names the stored row that a row comes from, so that equal rows are told apart.
+SOURCE_ROW = "source_row"
+
+
+def with_source_row(table: DataFrame) -> DataFrame:
+    """A table read from files, with ``source_row``: the file and the position in it."""
+    return table.withColumn(SOURCE_ROW, F.struct("_metadata.file_path", "_metadata.row_index"))

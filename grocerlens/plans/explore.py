@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grocerlens.functions import matches_pattern
-from grocerlens.operators.sampling import sample_rows
+from grocerlens.operators.sampling import SOURCE_ROW, sample_rows
 from grocerlens.plans.sales import PREPARED_LINES_SQL
 
 LINE_COLUMNS = (
@@ -36,7 +36,7 @@ def owner_count(lines: DataFrame) -> DataFrame:
     return lines.agg(
         (
             F.count_distinct("card_no")
-            + F.max(F.col("card_no").isNull().cast("int")).cast("long")
+            + F.coalesce(F.max(F.col("card_no").isNull().cast("long")), F.lit(0))
         ).alias("n_owners")
     )
 
@@ -59,15 +59,15 @@ def time_range(prepared: DataFrame) -> DataFrame:
 
 def sample_transactions(lines: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     """``n`` raw lines drawn uniformly at random, repeatable for a seed."""
-    return sample_rows(lines.select(*LINE_COLUMNS), n, seed)
+    return sample_rows(lines, n, seed, [SOURCE_ROW]).select(*LINE_COLUMNS)
 
 
 def search_products(
     lines: DataFrame, pattern: str = "bacon|avocado", n: int = 10, seed: int = 42
 ) -> DataFrame:
     """``n`` random lines whose lower-cased description matches ``pattern`` anywhere."""
-    hits = lines.select(*LINE_COLUMNS).where(matches_pattern("description", pattern))
-    return sample_rows(hits, n, seed)
+    hits = lines.where(matches_pattern("description", pattern))
+    return sample_rows(hits, n, seed, [SOURCE_ROW]).select(*LINE_COLUMNS)
 
 
 def owner_lookup(prepared: DataFrame, card: int = 18171, n: int = 6) -> DataFrame:

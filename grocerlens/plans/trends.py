@@ -179,3 +179,33 @@ SELECT card_no, CAST(last // 12 AS INTEGER) AS last_y, CAST(last % 12 + 1 AS INT
   active_months, total_sales, CAST(total_sales AS DOUBLE) / active_months AS mean_monthly_sales
 FROM owners WHERE (SELECT max(month) FROM monthly) - last >= {LAPSE_MONTHS}
 """
+
+
+def owner_retention(monthly: DataFrame) -> DataFrame:
+    """Owners by the month in which they first bought, and how many buy in each month since.
+
+    ``monthly`` has a row for each owner (a missing card is one owner), year and month
+    with item sales.  A cohort has a row for every month up to the last one in the data.
+    """
+    month = (F.col("y") * 12 + F.col("m") - 1).cast("int")
+    active = monthly.where("y is not null and m is not null").select("card_no", month.alias("month"))
+    firsts = active.groupBy("card_no").agg(F.min("month").alias("cohort")).withColumnRenamed("card_no", "owner")
+    since = (  # one row for each cohort and month: bounded by the calendar
+        active.join(firsts, F.col("card_no").eqNullSafe(F.col("owner")))
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+        .agg(F.count("*").alias("active"))
+    )
+    last = since.agg(F.max(F.col("cohort") + F.col("months_since")).alias("last"))
+    cohorts = since.where("months_since = 0").select("cohort", F.col("active").alias("owners"))
+    every_month = cohorts.join(F.broadcast(last)).select(
+        "cohort", "owners", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("cohort"))).alias("months_since")
+    )
+    bought = F.coalesce("active", F.lit(0))
+    return every_month.join(since, ["cohort", "months_since"], "left").select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_y"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_m"),
+        "months_since",
+        "owners",
+        bought.alias("active"),
+        (bought / F.col("owners")).alias("share"),
+    )

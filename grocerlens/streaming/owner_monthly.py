@@ -39,12 +39,12 @@ def start_owner_monthly_stream(
     source_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    file_pattern: str = "pos_lines*.parquet",
+    file_pattern: str = "*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
     compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the stream from Parquet files of register lines in ``source_dir``."""
+    """Start the stream from Parquet files of register lines in ``source_dir``, a folder or a pattern of paths."""
     reader = spark.readStream.schema(TRANSACTION_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

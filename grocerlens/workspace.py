@@ -45,6 +45,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def one_table(tables_dir: str, name: str) -> str:
+    """A path pattern that only one table matches, be it a single file or a folder of parts.
+
+    A stream lists the files under a pattern in both cases, but takes a plain path for a folder.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
     """Write ``df`` once as Parquet in the shared folder and return it read back.
 
