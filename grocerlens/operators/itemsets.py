@@ -2,34 +2,39 @@
 
 Baskets are whole purchase histories, so they are large, and listing every
 subset of every basket would emit far more rows than the baskets hold.  Here
-the baskets are turned on their side instead: baskets get dense numbers, and
-each item becomes a bitmap of the baskets holding it, 64 baskets to a word,
-stored as rows ``(item, bucket, bits)``.  A candidate set is counted by ANDing
-the words of a frequent subset with the words of one more item and summing
-``bit_count``: an equi-join on ``(item, bucket)`` followed by an aggregate, so
-the work per candidate is proportional to the number of words, and the words
-of every frequent set are kept for the next level.
+the baskets are turned on their side instead: baskets get dense numbers, 64 of
+them share a bucket, and a bucket holds one word of 64 bits for each frequent
+item, which says which of its baskets hold the item.  A candidate set is counted
+by ANDing its items' words and counting bits.  All words of a bucket lie in one
+row, so each task counts every candidate over its own buckets and only one
+number for each candidate leaves it.
 
 Candidates follow Apriori: two frequent sets of size k sharing their first
 k - 1 items make one candidate of size k + 1, kept only if all its k-subsets
-are frequent.  Candidate tables depend on the item vocabulary, not on the
-number of baskets; they are broadcast only when their counted size is below a
-limit, otherwise joined by shuffle.  Thresholds are compared as exact
-fractions on integer counts, so a set held by exactly 20% of baskets passes
-a 0.2 support threshold.
+are frequent.  They depend on the item vocabulary, not on the number of baskets,
+and reach the tasks in broadcast batches of bounded size.  Thresholds are
+compared as exact fractions on integer counts, so a set held by exactly 20% of
+baskets passes a 0.2 support threshold.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grocerlens.operators.cumulative import cumulative_counts
 from grocerlens.workspace import materialize
 
-BROADCAST_CANDIDATES = 200_000
+#: Candidate sets broadcast and counted in one pass over the buckets.
+SETS_AT_ONCE = 200_000
+#: Words that a task holds in one matrix.
+WORDS_AT_ONCE = 2_000_000
 
 
 def _fraction(x: float) -> Fraction:
@@ -57,6 +62,42 @@ def item_bitmaps(pairs: DataFrame, numbers: DataFrame, key: str = "card_no", ite
     )
 
 
+def count_sets(buckets: DataFrame, names: list[str], candidates: DataFrame, size: int) -> DataFrame:
+    """``(items, count)``: how many baskets hold each candidate set of ``size`` items.
+
+    ``buckets`` has one array of ``(place, bits)`` for each bucket, where ``place`` is an
+    item's position in ``names``.  Sets that no basket holds are left out.
+    """
+    sets = candidates.select("items").toArrow().column("items").combine_chunks()
+    places = pc.index_in(sets.flatten(), value_set=pa.array(names, sets.type.value_type))
+    shared = buckets.sparkSession.sparkContext.broadcast((sets, places.to_numpy().reshape(-1, size)))
+    n_items, limit = len(names), WORDS_AT_ONCE
+
+    def count(batches):
+        sets, places = shared.value
+        totals = np.zeros(len(places), dtype=np.int64)
+        rows_at_once = max(limit // n_items, 1)
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows_at_once):
+                words = batch.column(0).slice(start, rows_at_once)
+                held = words.flatten()
+                row = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy())
+                grid = np.zeros((n_items, len(words)), dtype=np.uint64)
+                grid[held.field(0).to_numpy(), row] = held.field(1).to_numpy().view(np.uint64)
+                step = max(limit // len(words), 1)
+                for first in range(0, len(places), step):
+                    own = places[first : first + step]
+                    common = grid[own[:, 0]]
+                    for others in own.T[1:]:
+                        common &= grid[others]
+                    totals[first : first + step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([sets.take(pa.array(found)), pa.array(totals[found])], ["items", "count"])
+
+    partial = buckets.select("words").mapInArrow(count, "items array<string>, count bigint")
+    return partial.groupBy("items").agg(F.sum("count").alias("count"))
+
+
 def frequent_itemsets(
     pairs: DataFrame,
     min_support: float,
@@ -82,9 +123,9 @@ def mine_itemsets(
 
     The pairs are written once to the shared folder, so the basket numbers and
     the item bitmaps read stored pairs instead of each replaying the plan that
-    built them (typically an aggregate over all register lines).  Each level is
-    written too, so its plan starts from stored data rather than replaying the
-    levels before it.
+    built them (typically an aggregate over all register lines).  Frequent items
+    are at most the mean basket size divided by ``min_support``, however many
+    baskets there are, so their names fit on the driver.
     """
     threshold = _fraction(min_support)
     pairs = materialize(pairs.select(key, item), name="basket-pairs")
@@ -96,11 +137,17 @@ def mine_itemsets(
         return F.col(count_col) * threshold.denominator >= F.lit(threshold.numerator * n_baskets)
 
     # Level 1: the items themselves.
-    words = bitmaps.select(F.array("item").alias("items"), "bucket", "bits")
-    counts = words.groupBy("items").agg(F.sum(F.bit_count("bits")).cast("long").alias("count"))
+    counts = bitmaps.groupBy(F.array("item").alias("items")).agg(F.sum(F.bit_count("bits")).cast("long").alias("count"))
     level = materialize(counts.where(enough("count")), name="itemsets")
-    words = materialize(words.join(level.select("items"), "items", "left_semi"), name="set-bitmaps")
     found = [level.withColumn("size", F.lit(1))]
+    names = sorted(row.item for row in level.select(F.col("items")[0].alias("item")).collect() if row.item is not None)
+    numbered = pairs.sparkSession.createDataFrame(list(enumerate(names)), "place int, item string")
+    buckets = materialize(
+        bitmaps.join(F.broadcast(numbered), "item")
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("place", "bits")).alias("words")),
+        name="basket-buckets",
+    )
 
     for size in range(2, max_size + 1):
         prefix_len = size - 2
@@ -117,7 +164,7 @@ def mine_itemsets(
         # at most the vocabulary's size choose k, independent of the basket count.
         candidates = left.join(
             right, (F.col("prefix") == F.col("r_prefix")) & (F.col("last") < F.col("extra"))
-        ).select("base", "extra", F.concat("base", F.array("extra")).alias("items"))
+        ).select(F.concat("base", F.array("extra")).alias("items"))
         if size > 2:
             # Apriori pruning: every subset one item smaller must be frequent.
             subsets = candidates.select(
@@ -142,28 +189,16 @@ def mine_itemsets(
         n_candidates = candidates.count()
         if n_candidates == 0:
             break
-        # Candidate tables are bounded by the vocabulary; broadcast them only
-        # when their counted size is small, otherwise shuffle both sides.
-        if n_candidates <= BROADCAST_CANDIDATES:
-            candidates = F.broadcast(candidates)
-        extended = (
-            words.select(F.col("items").alias("base"), "bucket", F.col("bits").alias("base_bits"))
-            .join(candidates, "base")
-            .select("items", "extra", "bucket", "base_bits")
-            .join(
-                bitmaps.select(F.col("item").alias("extra"), "bucket", F.col("bits").alias("extra_bits")),
-                ["extra", "bucket"],
-            )
-            .select("items", "bucket", F.col("base_bits").bitwiseAND(F.col("extra_bits")).alias("bits"))
-            .where(F.col("bits") != 0)
+        n_batches = -(-n_candidates // SETS_AT_ONCE)
+        batch = F.pmod(F.xxhash64("items"), F.lit(n_batches))
+        counts = reduce(
+            DataFrame.unionByName,
+            [count_sets(buckets, names, candidates.where(batch == number), size) for number in range(n_batches)],
         )
-        counts = extended.groupBy("items").agg(F.sum(F.bit_count("bits")).cast("long").alias("count"))
         level = materialize(counts.where(enough("count")), name="itemsets")
         if level.isEmpty():
             break
         found.append(level.withColumn("size", F.lit(size)))
-        if size < max_size:
-            words = materialize(extended.join(level.select("items"), "items", "left_semi"), name="set-bitmaps")
 
     result = found[0]
     for part in found[1:]:
