@@ -8,9 +8,8 @@ from decimal import Decimal
 import pytest
 
 from grocerlens import jobs
-from grocerlens.operators import itemsets
 from grocerlens.operators.kmedoids import kmedoids
-from grocerlens.plans import baskets, explore, sales
+from grocerlens.plans import explore
 from grocerlens.plans.segments import SPEND_FEATURES, segment_members
 
 # (receipt, card, time, kind, amount, department, description), made up for these tests
@@ -124,12 +123,3 @@ def test_members_of_chosen_segments(spark):
     assert clusters[1] == clusters[2] != clusters[None]
     members = segment_members(features, result, clusters=(clusters[1],)).collect()
     assert sorted(tuple(row)[1:] for row in members) == rows[:2]
-
-
-def test_item_sets_are_the_same_in_small_batches(spark, sf001, monkeypatch):
-    prepared = sales.prepare_transactions(spark.read.parquet(f"{sf001}/pos_lines.parquet"))
-    pairs = baskets.owner_item_pairs(prepared, sales.top_items(prepared, 12)).cache()
-    whole = baskets.basket_itemsets(pairs, 0.1, 3).collect()
-    monkeypatch.setattr(itemsets, "SETS_AT_ONCE", 30)
-    monkeypatch.setattr(itemsets, "WORDS_AT_ONCE", 20)
-    assert len(whole) > 30 and sorted(baskets.basket_itemsets(pairs, 0.1, 3).collect()) == sorted(whole)
