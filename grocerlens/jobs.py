@@ -14,11 +14,14 @@ from grocerlens.functions import is_item_sale
 from grocerlens.operators.sampling import with_source_row
 from grocerlens.plans import (
     baskets,
+    catalog,
     departments,
     explore,
     exports,
+    merging,
     profiles,
     receipts,
+    recommendations,
     sales,
     segments,
     trends,
@@ -90,6 +93,11 @@ def transaction_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.transaction_timeline(_prepared(spark, tables_dir))
 
 
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the product table, one clean name and department for each code, and return it."""
+    return materialize(catalog.product_catalog(_lines(spark, tables_dir)), spark, "product-catalog")
+
+
 # --- sales reports -----------------------------------------------------------
 
 
@@ -299,6 +307,13 @@ def receipt_rules_by_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.top_rules(receipt_rules(spark, tables_dir), "lift")
 
 
+def owner_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popular items that each owner has never bought but that the basket rules lead to."""
+    pairs = materialize(_pairs(spark, tables_dir), spark, "basket-pairs")
+    rules = materialize(baskets.basket_rules(pairs), spark, "rules")
+    return recommendations.recommend_items(baskets.owner_baskets(pairs), rules)
+
+
 # --- till export files ---------------------------------------------------------
 
 
@@ -312,6 +327,12 @@ def ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "ingest").typed
 
 
+def merge_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the transaction table with the exported lines that it lacks, and return it."""
+    exported = _ingest(spark, tables_dir, "merge").typed
+    return materialize(merging.merge_exported_lines(_lines(spark, tables_dir), exported), spark, "merged-transactions")
+
+
 def export_owner_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = _ingest(spark, tables_dir, "export-monthly")
     return exports.export_owner_monthly_sales(result.typed, result.path)
