@@ -1,23 +1,22 @@
 """Finding benchmark items, copied or edited, in training documents.
 
 Every run of three words of a test item is a possible seed.  A first pass counts
-how many documents hold each seed; the rarer half of an item's seeds say more than
-phrases that any text may hold.  A second pass joins documents to items at these
-seeds and aligns each place where several of an item's seeds lie close together
-with the item (Smith-Waterman over words), so replaced, dropped and added words
-lower the score a little instead of hiding the copy.
+how many documents hold each seed and keeps the texts with several seeds of one
+item.  The rarer half of an item's seeds say more than phrases that any text may
+hold, so a second pass joins those texts to items at these seeds.  It aligns each
+place where several of an item's seeds lie close together with the item
+(Smith-Waterman over words), so replaced, dropped and added words lower the score a
+little instead of hiding the copy.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grocerlens.llm.batches import map_batches
-from grocerlens.llm.words import run_hashes, word_hashes
+from grocerlens.llm.words import letter_word_hashes, run_hashes
 from grocerlens.workspace import materialize
 
 SEED_WORDS = 3
@@ -27,13 +26,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: Items compared in one pass over the documents.
 BLOCK_ITEMS = 20_000
 
-_WORD = re.compile(r"\w+")
-
-
-def _hashes(text: str | None) -> np.ndarray:
-    words = _WORD.findall((text or "").lower())
-    return word_hashes([word.encode("utf-8", "surrogatepass") for word in words])
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """The best local alignment of an item with a passage, both as word hashes.
@@ -65,7 +57,7 @@ class _Items:
 
     def __init__(self, rows: list):
         self.ids = [row.item_id for row in rows]
-        self.words = [_hashes(row.text) for row in rows]
+        self.words = [letter_word_hashes(row.text) for row in rows]
         seeds = [np.unique(run_hashes(words, SEED_WORDS)) for words in self.words]
         self.seeds = np.concatenate([np.zeros(0, dtype=np.uint64), *seeds])
         self.item = np.repeat(np.arange(len(rows)), [len(own) for own in seeds])
@@ -75,6 +67,11 @@ class _Items:
         self.seeds, self.item = self.seeds[order], self.item[order]
         self.distinct, self.first = np.unique(self.seeds, return_index=True)
         self.last = np.append(self.first[1:], len(self.seeds))
+        # which leading bits occur: rules out nearly all other seeds before the search
+        bits = (16 * len(self.distinct)).bit_length()
+        self.shift = np.uint64(64 - max(bits, 1))
+        self.leading = np.zeros(1 << max(bits, 1), dtype=bool)
+        self.leading[self.distinct >> self.shift] = True
 
     def keep_rare(self, uses: dict[int, int]) -> None:
         """Keep the rarer half of each item's seeds, at least ``2 * LEAST_SEEDS`` where it has them."""
@@ -90,18 +87,26 @@ class _Items:
         """Where ``seeds`` holds an indexed seed, and that seed's place in ``distinct``."""
         if not len(self.distinct):
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        place = np.minimum(np.searchsorted(self.distinct, seeds), len(self.distinct) - 1)
-        at = np.flatnonzero(self.distinct[place] == seeds)
-        return at, place[at]
+        at = np.flatnonzero(self.leading[seeds >> self.shift])
+        place = np.minimum(np.searchsorted(self.distinct, seeds[at]), len(self.distinct) - 1)
+        equal = self.distinct[place] == seeds[at]
+        return at[equal], place[equal]
 
-    def matches(self, text: str | None, least_score: float):
-        """(item, score, first word, last word) of each item found in a text."""
-        words = _hashes(text)
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct seeds in a text, and each place of a seed with its item, where an item has enough of them."""
         at, place = self.find(run_hashes(words, SEED_WORDS))
         sizes = self.last[place] - self.first[place]
         where = np.repeat(at, sizes)
         step = np.arange(len(where)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         item = self.item[np.repeat(self.first[place], sizes) + step]
+        _, row, uses = np.unique(item, return_inverse=True, return_counts=True)
+        enough = uses[row] >= LEAST_SEEDS
+        return self.distinct[np.unique(place)], where[enough], item[enough]
+
+    def matches(self, text: str | None, least_score: float):
+        """(item, score, first word, last word) of each item found in a text."""
+        words = letter_word_hashes(text)
+        _, where, item = self.hits(words)
         for own in np.unique(item):
             hits, target = where[item == own], self.words[own]
             best = (0.0, 0, 0)
@@ -141,16 +146,20 @@ def _find_block(docs: DataFrame, items: _Items, least_score: float, schema: str)
     spark = docs.sparkSession
     every_seed = spark.sparkContext.broadcast(items)
 
-    def count(slices):
+    def look(slices):
         index = every_seed.value
-        uses = np.zeros(len(index.distinct), dtype=np.int64)
         for piece in slices:
-            for text in piece.column(1).to_pylist():
-                uses[np.unique(index.find(run_hashes(_hashes(text), SEED_WORDS))[1])] += 1
-        used = np.flatnonzero(uses)
-        yield [index.distinct[used].view(np.int64), uses[used]]
+            rows = []
+            for doc_id, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), strict=True):
+                seeds, places, _ = index.hits(letter_word_hashes(text))
+                if len(seeds):
+                    rows.append((doc_id, text if len(places) else None, seeds.view(np.int64)))
+            if rows:
+                yield list(zip(*rows, strict=True))
 
-    uses = map_batches(docs, count, "seed bigint, docs bigint").groupBy("seed").agg(F.sum("docs").alias("docs"))
+    seen = map_batches(docs, look, "doc_id bigint, text string, seeds array<bigint>")
+    seen = materialize(seen, spark, "benchmark-seeds")
+    uses = seen.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("docs"))
     items.keep_rare({row.seed: row.docs for row in uses.collect()})  # at most one row for each seed
     rare_seeds = spark.sparkContext.broadcast(items)
 
@@ -165,4 +174,5 @@ def _find_block(docs: DataFrame, items: _Items, least_score: float, schema: str)
                 yield list(zip(*rows, strict=True))
 
     schema = schema.replace(":", " ")
-    return materialize(map_batches(docs, find, schema), spark, "benchmark-matches")
+    suspects = seen.where("text is not null").select("doc_id", "text")
+    return materialize(map_batches(suspects, find, schema), spark, "benchmark-matches")

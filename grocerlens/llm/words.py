@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from functools import lru_cache
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -34,6 +37,41 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
+#: Characters of a text handled at once; a slice ends at the next blank.
+_SLICE_CHARS = 1 << 20
+
+
+@lru_cache(maxsize=1)
+def _word_characters() -> np.ndarray:
+    """Whether each code point is a letter, a digit or an underscore."""
+    points = range(sys.maxunicode + 1)
+    found = np.fromiter((chr(point).isalnum() for point in points), dtype=bool, count=len(points))
+    found[ord("_")] = True
+    return found
+
+
+def letter_word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of letters, digits and underscores, in lower case.
+
+    A word is hashed as a polynomial of its characters, all words of a text at once.
+    """
+    text, found, first = text or "", [np.zeros(0, dtype=np.uint64)], 0
+    while first < len(text):
+        last = text.find(" ", first + _SLICE_CHARS)
+        last = len(text) if last < 0 else last
+        codes = np.frombuffer(text[first:last].lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        inside = _word_characters()[codes]
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        if len(edges):
+            sizes = edges[1::2] - edges[::2]
+            starts = np.cumsum(sizes) - sizes
+            places = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+            characters = codes[inside] * _power(_BASE, int(sizes.max()) + 1)[places + 1]
+            found.append(mix(np.add.reduceat(characters, starts)))
+        first = last
+    return np.concatenate(found)
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` consecutive words."""
     count = len(hashes) - length + 1
