@@ -8,6 +8,7 @@ import pytest
 
 from grocerlens.llm.words import letter_word_hashes
 
+# Made up for the test, half a surrogate pair included.
 TEXTS = [
     None,
     "",
