@@ -1,12 +1,11 @@
 """Finding benchmark items, copied or edited, in training documents.
 
-Every run of three words of a test item is a possible seed.  A first pass counts
-how many documents hold each seed and keeps the texts with several seeds of one
-item.  The rarer half of an item's seeds say more than phrases that any text may
-hold, so a second pass joins those texts to items at these seeds.  It aligns each
-place where several of an item's seeds lie close together with the item
+Every run of three words of a test item is a possible seed.  Each place of a text
+where several of an item's seeds lie close together is aligned with the item
 (Smith-Waterman over words), so replaced, dropped and added words lower the score a
-little instead of hiding the copy.
+little instead of hiding the copy.  An edited copy may have lost any of the seeds,
+so all of them count, common phrases too; a place that has too few of the item's
+words for the score asked for is passed over without aligning it.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from grocerlens.llm.batches import map_batches
 from grocerlens.llm.words import letter_word_hashes, run_hashes
 from grocerlens.workspace import materialize
 
+MATCHES = "doc_id bigint, item_id bigint, score double, first_word int, last_word int"
 SEED_WORDS = 3
 #: Seeds of one item that must lie together before it is aligned.
 LEAST_SEEDS = 2
@@ -58,31 +58,20 @@ class _Items:
     def __init__(self, rows: list):
         self.ids = [row.item_id for row in rows]
         self.words = [letter_word_hashes(row.text) for row in rows]
+        self.sizes = np.array([len(words) for words in self.words], dtype=np.int64)
         seeds = [np.unique(run_hashes(words, SEED_WORDS)) for words in self.words]
-        self.seeds = np.concatenate([np.zeros(0, dtype=np.uint64), *seeds])
-        self.item = np.repeat(np.arange(len(rows)), [len(own) for own in seeds])
-        self._sort(np.argsort(self.seeds, kind="stable"))
-
-    def _sort(self, order: np.ndarray) -> None:
-        self.seeds, self.item = self.seeds[order], self.item[order]
-        self.distinct, self.first = np.unique(self.seeds, return_index=True)
-        self.last = np.append(self.first[1:], len(self.seeds))
+        item = np.repeat(np.arange(len(rows)), [len(own) for own in seeds])
+        seeds = np.concatenate([np.zeros(0, dtype=np.uint64), *seeds])
+        order = np.argsort(seeds, kind="stable")
+        self.item = item[order]
+        self.distinct, self.first = np.unique(seeds[order], return_index=True)
+        self.last = np.append(self.first[1:], len(seeds))
         # which leading bits occur: rules out nearly all other seeds before the search
         bits = (16 * len(self.distinct)).bit_length()
         self.shift = np.uint64(64 - max(bits, 1))
         self.leading = np.zeros(1 << max(bits, 1), dtype=bool)
         self.leading[self.distinct >> self.shift] = True
 
-    def keep_rare(self, uses: dict[int, int]) -> None:
-        """Keep the rarer half of each item's seeds, at least ``2 * LEAST_SEEDS`` where it has them."""
-        count = np.array([uses.get(int(seed), 0) for seed in self.seeds.view(np.int64)], dtype=np.int64)
-        order = np.lexsort((self.seeds, count, self.item))
-        item = self.item[order]
-        sizes = np.bincount(item, minlength=len(self.ids))
-        rank = np.arange(len(item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = order[rank < np.maximum((sizes + 1) // 2, 2 * LEAST_SEEDS)[item]]
-        self._sort(kept[np.argsort(self.seeds[kept], kind="stable")])
-
     def find(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where ``seeds`` holds an indexed seed, and that seed's place in ``distinct``."""
         if not len(self.distinct):
@@ -92,32 +81,35 @@ class _Items:
         equal = self.distinct[place] == seeds[at]
         return at[equal], place[equal]
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct seeds in a text, and each place of a seed with its item, where an item has enough of them."""
+    def places(self, words: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, first seed, last seed) of each place where enough of an item's seeds lie together."""
         at, place = self.find(run_hashes(words, SEED_WORDS))
         sizes = self.last[place] - self.first[place]
         where = np.repeat(at, sizes)
         step = np.arange(len(where)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         item = self.item[np.repeat(self.first[place], sizes) + step]
-        _, row, uses = np.unique(item, return_inverse=True, return_counts=True)
-        enough = uses[row] >= LEAST_SEEDS
-        return self.distinct[np.unique(place)], where[enough], item[enough]
-
-    def matches(self, text: str | None, least_score: float):
-        """(item, score, first word, last word) of each item found in a text."""
+        order = np.lexsort((where, item))
+        where, item = where[order], item[order]
+        apart = (np.diff(item) != 0) | (np.diff(where) > self.sizes[item[1:]])
+        edges = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(where)]])
+        enough = np.diff(edges) >= LEAST_SEEDS
+        first, last = edges[:-1][enough], edges[1:][enough] - 1
+        return list(zip(item[first].tolist(), where[first].tolist(), where[last].tolist(), strict=True))
+
+    def matches(self, text: str | None, least_score: float) -> list[tuple]:
+        """(item_id, score, first word, last word) of each item found in a text."""
         words = letter_word_hashes(text)
-        _, where, item = self.hits(words)
-        for own in np.unique(item):
-            hits, target = where[item == own], self.words[own]
-            best = (0.0, 0, 0)
-            for group in np.split(hits, np.flatnonzero(np.diff(hits) > len(target)) + 1):
-                if len(group) < LEAST_SEEDS:
-                    continue
-                first = max(int(group[0]) - len(target), 0)
-                score, begin, end = align(target, words[first : int(group[-1]) + SEED_WORDS + len(target)])
-                best = max(best, (score, first + begin, first + end))
-            if best[0] >= least_score:
-                yield self.ids[own], *best
+        best: dict[int, tuple[float, int, int]] = {}
+        for own, first_seed, last_seed in self.places(words):
+            target = self.words[own]
+            first = max(first_seed - len(target), 0)
+            passage = words[first : last_seed + SEED_WORDS + len(target)]
+            if np.isin(target, passage).mean() < least_score:  # the score if all these words aligned
+                continue
+            score, begin, end = align(target, passage)
+            if score >= least_score:
+                best[own] = max(best.get(own, (0.0, 0, 0)), (score, first + begin, first + end))
+        return [(self.ids[own], *match) for own, match in best.items()]
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
@@ -135,44 +127,25 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least_score: flo
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     n_blocks = -(-items.count() // BLOCK_ITEMS)
     blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(n_blocks, 1))))
-    found = spark.createDataFrame([], "doc_id bigint, item_id bigint, score double, first_word int, last_word int")
+    found = spark.createDataFrame([], MATCHES)
     for number in range(n_blocks):
         block = _Items(blocks.where(F.col("block") == number).drop("block").collect())
-        found = found.unionByName(_find_block(docs, block, least_score, found.schema.simpleString()[7:-1]))
+        found = found.unionByName(_find_block(docs, block, least_score))
     return found
 
 
-def _find_block(docs: DataFrame, items: _Items, least_score: float, schema: str) -> DataFrame:
+def _find_block(docs: DataFrame, items: _Items, least_score: float) -> DataFrame:
     spark = docs.sparkSession
-    every_seed = spark.sparkContext.broadcast(items)
-
-    def look(slices):
-        index = every_seed.value
-        for piece in slices:
-            rows = []
-            for doc_id, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), strict=True):
-                seeds, places, _ = index.hits(letter_word_hashes(text))
-                if len(seeds):
-                    rows.append((doc_id, text if len(places) else None, seeds.view(np.int64)))
-            if rows:
-                yield list(zip(*rows, strict=True))
-
-    seen = map_batches(docs, look, "doc_id bigint, text string, seeds array<bigint>")
-    seen = materialize(seen, spark, "benchmark-seeds")
-    uses = seen.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("docs"))
-    items.keep_rare({row.seed: row.docs for row in uses.collect()})  # at most one row for each seed
-    rare_seeds = spark.sparkContext.broadcast(items)
+    shared = spark.sparkContext.broadcast(items)
 
     def find(slices):
         for piece in slices:
             rows = [
                 (doc_id, *match)
                 for doc_id, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), strict=True)
-                for match in rare_seeds.value.matches(text, least_score)
+                for match in shared.value.matches(text, least_score)
             ]
             if rows:
                 yield list(zip(*rows, strict=True))
 
-    schema = schema.replace(":", " ")
-    suspects = seen.where("text is not null").select("doc_id", "text")
-    return materialize(map_batches(suspects, find, schema), spark, "benchmark-matches")
+    return materialize(map_batches(docs, find, MATCHES), spark, "benchmark-matches")

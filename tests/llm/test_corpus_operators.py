@@ -168,6 +168,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_many_replaced_words_are_found(spark):
+    # made-up items; every second one also has an exact copy in another document
+    random = np.random.default_rng(3)
+    items = [text(100 + i, 38) for i in range(30)]
+    docs = [(100 + i, item) for i, item in enumerate(items) if i % 2]
+    for i, item in enumerate(items):
+        copy = item.split()
+        for place in random.choice(38, (8, 10, 11)[i % 3], replace=False):
+            copy[place] = f"changed{place}"
+        docs.append((i, " ".join([text(200 + i, 100), *copy, text(300 + i, 100)])))
+    found = find_benchmark_items(
+        spark.createDataFrame(docs, "doc_id bigint, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"),
+    )
+    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == sorted((i, i % 100) for i, _ in docs)
+
+
 def test_private_data_gets_consistent_surrogates(spark):
     # made-up people, numbers and secrets
     first = "Mrs. Anna Lee <anna@site.org> called +1 (386) 555-3733 and 386-555-3733; password=abcdef123456 v3.0.1"
