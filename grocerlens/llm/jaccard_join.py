@@ -97,7 +97,7 @@ def _suspects(texts: DataFrame, classes: DataFrame) -> DataFrame:
             for text in piece.column(1).to_pylist():
                 shingles = shingle_set(text)
                 size = len(shingles)
-                if size < LINK[1]:  # smaller sets link only when they are equal
+                if size < LINK[0]:  # smaller sets link only when they are equal
                     continue
                 key = _set_key(shingles)[0]
                 if key in seen:

@@ -126,6 +126,8 @@ def test_near_duplicates_equal_brute_force(spark):
             for place in random.integers(0, len(copy), int(random.integers(0, max(2, len(copy) // 25)))):
                 copy[place] = "changed" + str(random.integers(1000))
             texts.append(" ".join(copy))
+    short = text(8, 8)  # four shingles, all of them among the five of a text with one word more
+    texts += [short, short + " end", "start " + short, text(10, 8) + " alone", text(11, 7), text(11, 7) + " end"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     sets = [set(shingle_set(value).tolist()) for value in texts]
     lowest = list(range(len(texts)))
