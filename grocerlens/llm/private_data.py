@@ -5,7 +5,8 @@ title are found by pattern.  Each distinct value gets a surrogate from a keyed h
 the same everywhere, of the same type and format, and for names of the same gender
 and script.  Surrogates are checked against each other and against all values found;
 where two collide, one is drawn anew, so different values stay different and no
-surrogate is somebody's real value in these texts.
+surrogate is somebody's real value in these texts.  Every kind has short values with
+few surrogates of the same length, so surrogates get longer when they are drawn again.
 
 Only column functions are used: the values are a table of their own, and only texts
 in which something was found are joined with it.
@@ -72,8 +73,12 @@ def _pick(letters: str, number: Column) -> Column:
     return F.substr(F.lit(letters), F.pmod(number, F.lit(len(letters))) + 1, F.lit(1))
 
 
-def _alike(value: Column, digest: Column) -> Column:
-    """Random characters of the same kinds as those of ``value``."""
+def _alike(kind: Column, value: Column, digest: Column) -> Column:
+    """Random characters of the same kinds as those of ``value``.
+
+    Punctuation stays, but for secrets that have little else.
+    """
+    is_marks = (kind == "secret") & (F.char_length(F.regexp_replace(value, r"\p{Punct}", "")) < 4)
     is_hex = F.regexp_like(value, F.lit("^[0-9a-f]+$")) & F.regexp_like(value, F.lit("[a-f]"))
 
     def character(place: Column) -> Column:
@@ -84,6 +89,10 @@ def _alike(value: Column, digest: Column) -> Column:
             .when(own.between("1", "9"), _pick("123456789", number))
             .when(own.between("a", "z"), _pick("abcdefghijklmnopqrstuvwxyz", number))
             .when(own.between("A", "Z"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", number))
+            .when(own.between("а", "я"), _pick("абвгдежзийклмнопрстуфхцчшщыэюя", number))
+            .when(own.between("А", "Я"), _pick("АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЫЭЮЯ", number))
+            .when(own > "\x7f", _pick("abcdefghijklmnopqrstuvwxyz", number))
+            .when(is_marks, _pick("!#$%&*+?@^~", number))
             .otherwise(own)
         )
 
@@ -91,16 +100,20 @@ def _alike(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.coalesce(places, F.array().cast("array<int>")), character), "")
 
 
-def _name(kind: Column, value: Column, digest: Column) -> Column:
-    """As many made-up names as ``value`` has, with endings of its gender, in its script."""
+def _name(kind: Column, value: Column, digest: Column, draw: Column) -> Column:
+    """As many made-up names as ``value`` has, with endings of its gender, in its script.
+
+    Each draw adds a syllable.
+    """
 
     def names(consonants: str, vowels: str, woman: str, man: str) -> Column:
         def name(place: Column) -> Column:
-            sounds = [
-                F.translate(F.substr(digest, place * 8 + i, F.lit(1)), _HEX, vowels if i % 2 else consonants)
-                for i in range(2, 7)
-            ]
-            return F.initcap(F.concat(*sounds, F.when(kind == "woman", woman).otherwise(man)))
+            def sound(i: Column) -> Column:
+                letter = F.substr(digest, place * 8 + i, F.lit(1))
+                return F.when(i % 2 == 1, F.translate(letter, _HEX, vowels)).otherwise(F.translate(letter, _HEX, consonants))
+
+            sounds = F.array_join(F.transform(F.sequence(F.lit(2), draw * 2 + 6), sound), "")
+            return F.initcap(F.concat(sounds, F.when(kind == "woman", woman).otherwise(man)))
 
         return F.array_join(F.transform(F.sequence(F.lit(0), F.size(F.split(value, " ")) - 1), name), " ")
 
@@ -126,22 +139,26 @@ def _card(digits: Column) -> Column:
 
 
 def _surrogate(key: str, kind: Column, value: Column, draw: Column) -> Column:
-    """The ``draw``-th surrogate of a value."""
+    """The ``draw``-th surrogate of a value, from the third on with more and more characters added."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, draw.cast("string")), 512)
-    alike = _alike(value, digest)
+    alike = _alike(kind, value, digest)
+    added = F.substr(digest, F.lit(65), F.greatest(draw - 1, F.lit(0)))
+    beyond = F.least(F.floor(draw / 8), F.lit(2)) * 256  # numbers that no real address has
     octets = F.transform(
-        F.sequence(F.lit(1), F.lit(4)), lambda place: (F.pmod(_byte(digest, place), F.lit(223)) + 1).cast("string")
+        F.sequence(F.lit(1), F.lit(4)),
+        lambda place: (F.pmod(_byte(digest, place), F.lit(223)) + 1 + beyond).cast("string"),
     )
     return (
         F.when(kind == "address", F.array_join(octets, "."))
         .when(kind == "card", _card(F.concat(F.substr(value, F.lit(1), F.lit(1)), F.substr(alike, F.lit(2)))))
         .when(
             kind == "mail",
-            F.concat(F.regexp_replace(alike, r"@([^.]*).*$", "@$1"), F.lit(".example.com")),
+            F.concat(added, F.regexp_replace(alike, r"@([^.]*).*$", "@$1"), F.lit(".example.com")),
         )
-        .when(kind.isin("woman", "man"), _name(kind, value, digest))
+        .when(kind.isin("woman", "man"), _name(kind, value, digest, draw))
+        .when(kind == "phone", F.concat(alike, F.translate(added, "abcdef", "012345")))
         .when(F.startswith(value, F.lit("AKIA")), F.concat(F.lit("AKIA"), F.substr(alike, F.lit(5))))
-        .otherwise(alike)
+        .otherwise(F.concat(alike, added))
     )
 
 
@@ -155,7 +172,10 @@ def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
         written = F.substr(own, place, F.lit(1))
         return F.when(written.between("0", "9"), F.substr(surrogate, digits, F.lit(1))).otherwise(written)
 
-    spaced = F.array_join(F.transform(F.sequence(F.lit(1), F.char_length(own)), character), "")
+    spaced = F.concat(
+        F.array_join(F.transform(F.sequence(F.lit(1), F.char_length(own)), character), ""),
+        F.substr(surrogate, F.char_length(F.regexp_replace(own, r"\D", "")) + 1),  # digits added to a short number
+    )
     return F.concat(kept, F.when(kind.isin("phone", "card"), spaced).otherwise(surrogate))
 
 

@@ -211,6 +211,29 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len(found) == len(set(found)) == 6 and "3" not in found
 
 
+def test_secrets_without_ascii_letters_are_replaced(spark):
+    # made-up secrets
+    secrets = ["********", "парольпароль", "密码密码密码密码", "--------1"]
+    docs = spark.createDataFrame([(i, f"password={one} end") for i, one in enumerate(secrets)], "doc_id bigint, text string")
+    found = {row.doc_id: row.text for row in replace_private_data(docs, "key").collect()}
+    for i, one in enumerate(secrets):
+        assert found[i].startswith("password=") and found[i].endswith(" end") and one not in found[i]
+
+
+def test_values_outnumber_surrogates_of_their_length(spark):
+    # made-up names, mail addresses and numbers, more than there are short surrogates for
+    names = spark.range(120_000).select(F.lit("man").alias("kind"), F.concat(F.lit("Name"), "id").alias("value"))
+    mails = spark.range(900).select(F.lit("mail").alias("kind"), F.concat(F.lit("a@b.c"), "id").alias("value"))
+    phones = spark.range(1000, 10_000).select(F.lit("phone").alias("kind"), F.col("id").cast("string").alias("value"))
+    drawn = draw_surrogates(names.unionByName(mails).unionByName(phones), "key")
+    assert drawn.count() == drawn.select("surrogate").distinct().count() == 129_900
+    numbers = {f"{i}" for i in range(1000, 10_000)}
+    rows = [(0, "call +1 23 45 or +1 2345"), (1, "; ".join(f"+1 {number}" for number in numbers))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    one, other = replace_private_data(docs, "key").where("doc_id = 0").first().text[len("call +1 ") :].split(" or +1 ")
+    assert one.replace(" ", "") == other and other not in numbers
+
+
 def test_toxicity_is_learned_from_labels(spark):
     # "grumble" stands in for abuse
     rows = [(i, text(i, 80) + (" grumble1 grumble2" if i % 4 == 0 else "")) for i in range(400)]
