@@ -24,12 +24,12 @@ from grocerlens.workspace import materialize
 _WOMAN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
 _MAN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
 _NAME = r"\p{Lu}[\p{L}'-]+"
-_LABEL = r"(?<!\w)(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?"
+_LABEL = r"(?<!\w)(?i:password|passwd|secret|token|api_key)[\"']? ?[=:] ?[\"']?"
 #: What is looked for, the first that fits at a place.
 _PATTERNS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![\w])AKIA[0-9A-Z]{16}(?!\w)"
-    rf"|{_LABEL}[^\s\"'=:]{{8,}}",
+    rf"|{_LABEL}(?:(?<=\")[^\"\n]{{8,}}(?=\")|(?<=')[^'\n]{{8,}}(?=')|[^\s\"']{{8,}})",
     "card": r"(?<![\d.+-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"

@@ -220,6 +220,18 @@ def test_secrets_without_ascii_letters_are_replaced(spark):
         assert found[i].startswith("password=") and found[i].endswith(" end") and one not in found[i]
 
 
+def test_secrets_are_replaced_to_their_end(spark):
+    # made-up secrets
+    texts = ["Password: {}abcdef12 end", "API_KEY={}123456789:AAHabc=def end", "\"token\": \"{}first part second part\" end"]
+    rows = [(i, one.format("")) for i, one in enumerate(texts)]
+    found = replace_private_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "key")
+    for row in found.collect():
+        label, rest = texts[row.doc_id].split("{}")
+        assert row.n_replaced == 1 and row.text.startswith(label) and row.text.endswith(" end")
+        assert not any(part in row.text for part in ("abcdef12", "123456789", "AAHabc", "def end", "first", "second", "part"))
+        assert len(row.text) == len(label + rest)
+
+
 def test_values_outnumber_surrogates_of_their_length(spark):
     # made-up names, mail addresses and numbers, more than there are short surrogates for
     names = spark.range(120_000).select(F.lit("man").alias("kind"), F.concat(F.lit("Name"), "id").alias("value"))
