@@ -20,15 +20,26 @@ from grocerlens.llm import (
     private_data,
     repeated_spans,
     shards,
+    source_divergence,
+    token_alignment,
     token_blocks,
+    token_counts,
     toxicity,
 )
-from grocerlens.workspace import new_output_dir, read_table
+from grocerlens.workspace import materialize, new_output_dir, read_table
+
+#: Tokens that fit into one training sequence.
+SEQUENCE_TOKENS = 4096
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def word_tokenizer() -> str:
-    """The word-end BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-end BPE vocabulary."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,3 +153,28 @@ def without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to."""
     return jaccard_join.group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the byte-level and the piece vocabulary over all documents, with how usual their links are."""
+    aligned = token_alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = materialize(aligned.select("*", digest).drop("groups"), name="aligned-tokens")
+    return token_alignment.link_strength(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps"
+    )
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the piece vocabulary's tokens of all documents and mark those beyond one sequence."""
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the wording of all sources differs within each language."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
