@@ -38,17 +38,17 @@ def count_terms(docs: DataFrame) -> DataFrame:
     def count(slices):
         for piece in slices:
             parts = pc.split_pattern_regex(pc.ascii_lower(piece.column("text")), BETWEEN_TERMS)
-            found = pa.table({"doc": pc.list_parent_indices(parts), "term": pc.list_flatten(parts).dictionary_encode()})
-            found = found.filter(pc.not_equal(found["term"].cast("string"), ""))
-            by_doc = found.group_by(["doc", "term"]).aggregate([([], "count_all")])
-            own = {name: piece.column(name).take(by_doc["doc"].combine_chunks()) for name in ("lang", "source")}
-            total = (
-                pa.table(own | {"term": by_doc["term"], "n": by_doc["count_all"]})
-                .group_by(["lang", "source", "term"])
-                .aggregate([("n", "sum"), ("n", "count")])
-            )
+            # numbers stand for strings until both groupings are done
+            coded = {name: piece.column(name).dictionary_encode() for name in ("lang", "source")}
+            coded["term"] = pc.list_flatten(parts).dictionary_encode()
+            found = pa.table({"doc": pc.list_parent_indices(parts), "term": coded["term"].indices})
+            found = found.filter(pc.not_equal(coded["term"].dictionary, "").take(found["term"]))
+            by_doc = found.group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")])
+            own = {name: coded[name].indices.take(by_doc["doc"]) for name in ("lang", "source")}
+            total = pa.table(own | {"term": by_doc["term"], "n": by_doc["count_all"]})
+            total = total.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
             for batch in total.to_batches():
-                strings = [batch.column(name).cast("string") for name in ("lang", "source", "term")]
+                strings = [coded[name].dictionary.take(batch.column(name)) for name in ("lang", "source", "term")]
                 yield [*strings, batch.column("n_sum"), batch.column("n_count")]
 
     partial = map_batches(docs, count, "lang string, source string, term string, n bigint, docs bigint", rows=2048)
@@ -99,26 +99,22 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
-    same_term = Window.partitionBy("lang", "term")
-    counts = materialize(
-        count_terms(docs)
-        .select(
-            "*",
-            F.sum("docs").over(same_term).alias("lang_docs"),
-            F.sum("n").over(same_term).alias("lang_n"),
-            F.row_number().over(same_term.orderBy("source")).alias("nth"),
-        )
-        .where(F.col("lang_docs") >= FEWEST_DOCS)
-        .select("lang", "source", "term", "n", "lang_n", (F.col("nth") == 1).cast("bigint").alias("terms")),
-        name="term-counts",
+    all_counts = materialize(count_terms(docs), name="term-counts")
+    kept = (
+        all_counts.groupBy("lang", "term")
+        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
+        .where(F.col("docs") >= FEWEST_DOCS)
+        .drop("docs")
     )
-    langs = counts.groupBy("lang").agg(F.sum("terms").alias("terms"), F.sum("n").alias("lang_total"))
+    kept = materialize(kept, name="kept-terms")
+    counts = materialize(all_counts.join(kept, ["lang", "term"]).drop("docs"), name="kept-counts")
+    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = (
         docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     ).na.fill(0)
     sources = materialize(sources, name="term-sources")
-    shares = counts.drop("terms").join(sources, ["lang", "source"]).select(
+    shares = counts.join(sources, ["lang", "source"]).select(
         "lang",
         "source",
         "term",
