@@ -51,14 +51,20 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 strings = [coded[name].dictionary.take(batch.column(name)) for name in ("lang", "source", "term")]
                 yield [*strings, batch.column("n_sum"), batch.column("n_count")]
 
-    partial = map_batches(docs, count, "lang string, source string, term string, n bigint, docs bigint", rows=2048)
+    partial = map_batches(docs, count, "lang string, source string, term string, n bigint, docs bigint", rows=8192)
     return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
-    """1 + floor(10**9 * (count + 1) / (total + terms)), exactly."""
-    wide = F.lit(_UNIT).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)")
-    return 1 + F.call_function("div", wide, F.greatest(total + terms, F.lit(1)).cast("decimal(20,0)"))
+    """1 + floor(10**9 * (count + 1) / (total + terms)), exactly.
+
+    Long division, four digits and then five, keeps whole numbers of 64 bits large enough
+    for languages of up to 90 trillion terms.
+    """
+    size = F.greatest(total + terms, F.lit(1).cast("bigint"))
+    first = (count + 1) % size * 10_000
+    digits = [F.call_function("div", part, size) for part in (count + 1, first, first % size * 100_000)]
+    return 1 + digits[0] * _UNIT + digits[1] * 100_000 + digits[2]
 
 
 def _compare(counts: pa.Table, sources: pa.Table) -> pa.Table:
@@ -132,7 +138,7 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     )
 
     shards = 1 + counts.count() // SHARD_COUNTS
-    absent = _share(F.lit(0), F.col("total"), F.col("terms")).alias("absent")
+    absent = _share(F.lit(0).cast("bigint"), F.col("total"), F.col("terms")).alias("absent")
     by_shard = shares.select("lang", F.pmod(F.hash("term"), F.lit(shards)).cast("int").alias("shard"), "source", "term", "share")
     on_all_shards = sources.select("lang", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "source", absent)
     pairs = (
