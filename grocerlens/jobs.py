@@ -16,6 +16,7 @@ from grocerlens.plans import (
     baskets,
     catalog,
     departments,
+    exemplars,
     explore,
     exports,
     merging,
@@ -423,3 +424,47 @@ def till_export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def till_export_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many export lines were read, quarantined and skipped (headers and blank lines)."""
     return _ingest(spark, tables_dir, "ingest-counts").counts
+
+
+# --- owners alike and exemplars -------------------------------------------------
+
+
+def similar_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exemplars.similar_owners(department_rank_profile(spark, tables_dir))
+
+
+def spend_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = exemplars.spend_clusters(owner_features(spark, tables_dir))
+    return exemplars.exemplars(found.clusters, segments.SPEND_FEATURES)
+
+
+def spend_exemplar_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = exemplars.spend_clusters(owner_features(spark, tables_dir))
+    return exemplars.members(found.clusters, segments.SPEND_FEATURES)
+
+
+def spend_exemplar_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exemplars.spend_clusters(owner_features(spark, tables_dir)).summary
+
+
+def spend_exemplar_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exemplars.spend_clusters(owner_features(spark, tables_dir)).trace
+
+
+def spend_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = exemplars.spend_clusters(owner_features(spark, tables_dir))
+    return exemplars.cluster_chart(found.clusters, segments.SPEND_FEATURES, segments.SPEND_FEATURES)
+
+
+def profile_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = exemplars.profile_clusters(department_rank_profile(spark, tables_dir))
+    return exemplars.exemplars(found.clusters, segments.PROFILE_FEATURES)
+
+
+def profile_exemplar_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exemplars.profile_clusters(department_rank_profile(spark, tables_dir)).trace
+
+
+def profile_cluster_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = exemplars.profile_clusters(department_rank_profile(spark, tables_dir))
+    return exemplars.cluster_chart(found.clusters, segments.PROFILE_FEATURES, exemplars.CHARTED)
