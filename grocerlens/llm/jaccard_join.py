@@ -151,13 +151,13 @@ def _candidate_lists(spark: SparkSession, suspects: DataFrame) -> DataFrame:
     )
     rare = materialize(by_set, spark, "rare-shingles")
 
-    scanned = F.aggregate(F.slice("shared", 1, F.col("reach")), F.lit(0).cast("bigint"), lambda sum_, one: sum_ + one["uses"])
+    # a row of a list is compared once, with the list's pivot, however long the list is
     costs = (  # a row for each step of a quarter in size
         rare.groupBy(F.floor(F.log("size") / F.log(F.lit(1.25))).alias("step"))
         .agg(
             F.min("size").alias("from_size"),
             F.sum(F.expr("cast(size(shared) as bigint) * (size(shared) - 1) div 2")).alias("pairs"),
-            F.sum(scanned).alias("scans"),
+            F.sum("reach").alias("scans"),
         )
         .orderBy("step")
         .collect()
