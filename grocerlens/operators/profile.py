@@ -55,7 +55,9 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         long_values(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("f")),
         name="profile-value-counts",
     )
-    sizes = all_counts.groupBy("column").agg(
+    # every column has a row, also when the table has none
+    named = df.sparkSession.createDataFrame([(name, None, 0) for name in columns], "column string, value double, f bigint")
+    sizes = all_counts.unionByName(named).groupBy("column").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("f")).otherwise(0)).alias("n"),
         F.sum(F.when(F.col("value").isNull(), F.col("f")).otherwise(0)).alias("missing"),
     )

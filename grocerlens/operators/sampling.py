@@ -39,5 +39,8 @@ SOURCE_ROW = "source_row"
 
 
 def with_source_row(table: DataFrame) -> DataFrame:
-    """A table read from files, with ``source_row``: the file and the position in it."""
-    return table.withColumn(SOURCE_ROW, F.struct("_metadata.file_path", "_metadata.row_index"))
+    """A table read from files, with ``source_row``: the name of its file and the position in it.
+
+    The folder doesn't count, so a copy of the table elsewhere gives the same sample.
+    """
+    return table.withColumn(SOURCE_ROW, F.struct("_metadata.file_name", "_metadata.row_index"))

@@ -40,7 +40,7 @@ def ingest_till_exports(raw: DataFrame, out_dir: str) -> IngestResult:
     )
     lines_path = f"{out_dir}/lines"
     parsed.write.mode("overwrite").partitionBy("status").parquet(lines_path)
-    stored = spark.read.parquet(lines_path)
+    stored = spark.read.schema(parsed.schema).parquet(lines_path)  # without lines there is no file to take it from
     counts = line_counts(stored)
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
     return IngestResult(
