@@ -18,7 +18,7 @@ from grocerlens.llm.batches import map_batches
 from grocerlens.llm.tokens import PieceEncoder, TextEncoder, text_encoder, tokenizer_spec
 
 #: Tokens of one side aligned at once; a longer text is aligned alone.
-BATCH_TOKENS = 1 << 18
+BATCH_TOKENS = 1 << 17
 
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_overlaps bigint, links array<bigint>, groups string"
 

@@ -10,8 +10,8 @@ from functools import lru_cache
 
 import regex
 
-#: Chunks and pieces whose ids a worker remembers (about 150 MB each).
-KNOWN_CHUNKS = 700_000
+#: Chunks and pieces whose ids a worker remembers (about 70 MB each).
+KNOWN_CHUNKS = 350_000
 
 #: How the vocabularies read here cut a text into pieces before merging: with blanks
 #: dropped, and with one blank at the front of a word.  Neither has pieces with a blank
