@@ -50,10 +50,11 @@ def _word_characters() -> np.ndarray:
     return found
 
 
-def letter_word_hashes(text: str | None) -> np.ndarray:
+def letter_word_hashes(text: str | None, letters: int | None = None) -> np.ndarray:
     """A 64-bit hash of each word of letters, digits and underscores, in lower case.
 
     A word is hashed as a polynomial of its characters, all words of a text at once.
+    With ``letters``, only as many first characters of each word count.
     """
     text, found, first = text or "", [np.zeros(0, dtype=np.uint64)], 0
     while first < len(text):
@@ -67,6 +68,8 @@ def letter_word_hashes(text: str | None) -> np.ndarray:
             starts = np.cumsum(sizes) - sizes
             places = np.arange(sizes.sum()) - np.repeat(starts, sizes)
             characters = codes[inside] * _power(_BASE, int(sizes.max()) + 1)[places + 1]
+            if letters:
+                characters[places >= letters] = 0
             found.append(mix(np.add.reduceat(characters, starts)))
         first = last
     return np.concatenate(found)
