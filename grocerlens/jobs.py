@@ -19,15 +19,19 @@ from grocerlens.plans import (
     exemplars,
     explore,
     exports,
+    lapse,
     merging,
     profiles,
+    receipt_table,
     receipts,
     recommendations,
+    refunds,
     sales,
     segments,
     trends,
 )
 from grocerlens.sources.transactions import scan_transactions, sql_query as run_sql
+from grocerlens.sources.unknown_export import read_unknown_exports as read_unknown
 from grocerlens.streaming import owner_monthly, till_ingest
 from grocerlens.workspace import materialize, new_output_dir, one_table, read_table
 
@@ -393,6 +397,29 @@ def owner_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.owner_retention(sales.owner_monthly_sales(_prepared(spark, tables_dir)))
 
 
+def read_unknown_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the export files as a typed table, taking columns and types from the files; return the types found."""
+    return read_unknown(read_table(spark, tables_dir, "pos_export")).columns
+
+
+# --- receipts, refunds and lapsing owners -------------------------------------------
+
+
+def receipts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one row per receipt with its amounts, counting repeated receipts once."""
+    return materialize(receipt_table.receipt_table(_prepared(spark, tables_dir)), spark, "receipts")
+
+
+def patronage_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's part of the refund for 2016."""
+    return refunds.patronage_refunds(owner_monthly_sales(spark, tables_dir))
+
+
+def lapse_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's probability of staying away in the latest three months, beside what they did."""
+    return lapse.lapse_risk(_prepared(spark, tables_dir))
+
+
 # --- streaming ---------------------------------------------------------------------
 
 
