@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grocerlens.plans.sales import owner_monthly_sales, prepare_transactions
 from grocerlens.sources.transactions import TRANSACTION_SCHEMA
+from grocerlens.streaming.batches import finished_batches
 
 KEYS = ("card_no", "y", "m")
 COMPACT_EVERY = 100
@@ -66,17 +67,7 @@ def start_owner_monthly_stream(
 
 def finished_snapshots(spark: SparkSession, out_dir: str) -> list[int]:
     """Batch ids of the snapshots whose write completed, in ascending order."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return finished_batches(spark, f"{out_dir}/snapshots")
 
 
 def current_owner_monthly(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:

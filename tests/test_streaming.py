@@ -7,6 +7,7 @@ import os
 import pytest
 
 from grocerlens.plans import exports, sales
+from grocerlens.sources.transactions import TRANSACTION_COLUMNS
 from grocerlens.streaming import owner_monthly, till_ingest
 from grocerlens.workspace import new_output_dir, read_table
 
@@ -98,3 +99,20 @@ def test_till_stream_equals_batch_ingest(spark, sf001, scratch):
     batch = exports.ingest_till_exports(raw, new_output_dir(spark, "batch"))
     _same(till_ingest.ingested_lines(spark, out), batch.typed)
     _same(till_ingest.quarantine(spark, out), batch.quarantine)
+
+
+def test_lines_of_files_without_header_are_quarantined(spark, scratch, monkeypatch):
+    # made-up export lines over five batches; the header of "late" comes last, "none" never has one
+    monkeypatch.setattr(till_ingest, "GATHER_HEADERS_EVERY", 2)
+    line, header = "2016-05-01 09:00:00|1|7|I|123|Brie|5|1.00|1", "|".join(TRANSACTION_COLUMNS)
+    rows = [("early", 1, header), ("late", 2, line), ("none", 3, line), ("early", 4, line), ("none", 5, ""), ("late", 1, header)]
+    raw = spark.createDataFrame(rows, till_ingest.EXPORT_SCHEMA)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for i, (file_name, line_no, _) in enumerate(rows):
+        chosen = raw.where(f"file_name = '{file_name}'")
+        _arrive(scratch, _write_parts(chosen.where(f"line_no = {line_no}"), scratch, f"part{i}", 1, "line_no"))
+        till_ingest.start_till_ingest_stream(spark, f"{scratch}/src", out, ckpt).awaitTermination()
+    batch = exports.ingest_till_exports(raw, new_output_dir(spark, "batch"))
+    assert batch.quarantine.count() == 1 and batch.typed.count() == 2
+    _same(till_ingest.ingested_lines(spark, out), batch.typed)
+    _same(till_ingest.quarantine(spark, out), batch.quarantine)
