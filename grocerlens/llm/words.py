@@ -50,13 +50,17 @@ def _word_characters() -> np.ndarray:
     return found
 
 
-def letter_word_hashes(text: str | None, letters: int | None = None) -> np.ndarray:
-    """A 64-bit hash of each word of letters, digits and underscores, in lower case.
+def letter_word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of letters, digits and underscores, in lower case."""
+    return word_start_hashes(text, None)[0]
+
+
+def word_start_hashes(text: str | None, *letters: int | None) -> list[np.ndarray]:
+    """For each of ``letters``, hashes of all words by so many first characters (None: all).
 
     A word is hashed as a polynomial of its characters, all words of a text at once.
-    With ``letters``, only as many first characters of each word count.
     """
-    text, found, first = text or "", [np.zeros(0, dtype=np.uint64)], 0
+    text, found, first = text or "", [[np.zeros(0, dtype=np.uint64)] for _ in letters], 0
     while first < len(text):
         last = text.find(" ", first + _SLICE_CHARS)
         last = len(text) if last < 0 else last
@@ -68,11 +72,11 @@ def letter_word_hashes(text: str | None, letters: int | None = None) -> np.ndarr
             starts = np.cumsum(sizes) - sizes
             places = np.arange(sizes.sum()) - np.repeat(starts, sizes)
             characters = codes[inside] * _power(_BASE, int(sizes.max()) + 1)[places + 1]
-            if letters:
-                characters[places >= letters] = 0
-            found.append(mix(np.add.reduceat(characters, starts)))
+            for own, count in zip(found, letters, strict=True):
+                kept = characters if count is None else np.where(places < count, characters, np.uint64(0))
+                own.append(mix(np.add.reduceat(kept, starts)))
         first = last
-    return np.concatenate(found)
+    return [np.concatenate(own) for own in found]
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
