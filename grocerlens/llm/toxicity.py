@@ -253,21 +253,34 @@ def _features(docs: DataFrame, evidence: DataFrame) -> DataFrame:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a logistic curve by Newton's method, the intercept last, lightly regularised."""
+    """Weights of a logistic curve by Newton's method, the intercept last, lightly regularised.
+
+    A step is halved until it lowers the loss: a whole one can leap away from the optimum
+    for good where the classes lie far apart.
+    """
     inputs = np.hstack([features, np.ones((len(features), 1))])
     weights = np.zeros(inputs.shape[1])
     if len(labels) == 0:
         return weights
     weights[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     penalty = np.full(len(weights), 0.1)
-    for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+
+    def loss(own: np.ndarray) -> float:
+        level = inputs @ own
+        return np.sum(np.logaddexp(0, level) - labels * level) + penalty @ own**2 / 2
+
+    reached = loss(weights)
+    for _ in range(100):
+        chance = np.exp(-np.logaddexp(0, -(inputs @ weights)))
         slope = inputs.T @ (chance - labels) + penalty * weights
         curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
-        weights -= step
+        while np.abs(step).max() >= 1e-6 and not loss(weights - step) < reached:
+            step /= 2
         if np.abs(step).max() < 1e-6:
             break
+        weights -= step
+        reached = loss(weights)
     return weights
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grocerlens.llm.toxicity import DISCOUNT, PAIR, WORD, count_expressions, likelihoods, score_toxicity
+from grocerlens.llm.toxicity import DISCOUNT, PAIR, WORD, _fit_logistic, count_expressions, likelihoods, score_toxicity
 from grocerlens.llm.words import letter_word_hashes
 
 
@@ -79,6 +79,15 @@ def test_ordinary_words_abusive_side_by_side_are_learned(spark):
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(400, 600))
 
 
+def test_curve_fits_classes_that_lie_far_apart():
+    random = np.random.default_rng(0)
+    labels = (np.arange(20_000) % 100 == 0).astype(float)
+    features = np.abs(random.normal(0, 0.5, (20_000, 3))) + labels[:, None] * random.uniform(5, 30, (20_000, 3))
+    *weights, start = _fit_logistic(features, labels)
+    level = features @ weights + start
+    assert level[labels == 1].min() > 0 > level[labels == 0].max()
+
+
 def test_odd_rows_keep_their_columns_and_score_alike(spark):
     # made-up rows: repeated ones, null ids and texts, and columns named like those used inside
     rows = [(1, "same text", 7, "a"), (1, "same text", 7, "a"), (None, "no id", 8, None), (None, None, 9, "b"), (2, "", 9, "b")]
