@@ -275,11 +275,11 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         slope = inputs.T @ (chance - labels) + penalty * weights
         curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
-        while np.abs(step).max() >= 1e-6 and not loss(weights - step) < reached:
+        while loss(weights - step) > reached + 1e-9:
             step /= 2
+        weights -= step
         if np.abs(step).max() < 1e-6:
             break
-        weights -= step
         reached = loss(weights)
     return weights
 
