@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from grocerlens.operators import affinity
 from grocerlens.operators.affinity import exemplar_clusters
+from grocerlens.workspace import discard, new_output_dir
 
 
 def plain_exemplars(points: np.ndarray, damping: float) -> set[int]:
@@ -62,3 +66,26 @@ def test_few_points(spark):
     result = exemplar_clusters(one, "card", ["x"], most_iterations=12)
     assert [(row.card, row.exemplar, row.similarity) for row in result.clusters.collect()] == [(None, None, 0.0)]
     assert exemplar_clusters(one.limit(0), "card", ["x"], most_iterations=2).clusters.count() == 0
+
+
+def test_blocks_agree_and_keep_one_state(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    points = np.concatenate([random.normal(centre, 1.0, (60, 2)) for centre in ((0, 0), (7, 0), (0, 7), (7, 7))])
+    rows = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "card bigint, x double, y double")
+    whole = exemplar_clusters(rows, "card", ["x", "y"], 20).summary.first()
+
+    states = []
+    monkeypatch.setattr(affinity, "new_output_dir", lambda *given: states.append(new_output_dir(*given)) or states[-1])
+    monkeypatch.setattr(affinity, "BLOCK_POINTS", 50)
+    parted = exemplar_clusters(rows, "card", ["x", "y"], 20).summary.first()
+    kept = [state for state in states if Path(state.removeprefix("file:")).exists()]
+    assert len(states) > 1 and kept == states[-1:]
+    assert spark.read.parquet(kept[0]).select("block").distinct().count() == 5
+    assert whole.converged and parted.converged and parted.points == 240
+    assert parted.net_similarity == pytest.approx(whole.net_similarity, rel=0.02)
+
+
+def test_only_own_folders_are_removed(spark, scratch):
+    with pytest.raises(ValueError, match="not a folder of this run"):
+        discard(spark, scratch)
+    assert Path(scratch).exists()
