@@ -80,11 +80,27 @@ def test_blocks_agree_and_keep_one_state(spark, monkeypatch):
     parted = exemplar_clusters(rows, "card", ["x", "y"], 20).summary.first()
     kept = [state for state in states if Path(state.removeprefix("file:")).exists()]
     assert len(states) > 1 and kept == states[-1:]
-    assert spark.read.parquet(kept[0]).select("block").distinct().count() == 5
+    state = spark.read.parquet(kept[0])
+    assert state.select("block").distinct().count() == 5
+    for row in state.collect():  # only what is told of a point is listed; the many edges are packed
+        assert all(len(value) <= len(row.others) for name, value in row.asDict().items() if isinstance(value, list) and name != "rounds")
     assert whole.converged and parted.converged and parted.points == 240
     assert parted.net_similarity == pytest.approx(whole.net_similarity, rel=0.02)
 
 
+def test_edges_are_not_shuffled_between_rounds(spark):
+    edges = spark.createDataFrame([(i, j, -float(abs(i - j)), i // 4) for i in range(12) for j in range(12)], "point bigint, other bigint, similarity double, block int")
+    lines = edges.groupBy("block").applyInArrow(affinity._side_by_side, affinity._LINES)
+    _, state, _ = affinity._stored(affinity._exchange(lines, 0, 2, 0.7), 8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were much to tell
+    try:
+        plan = affinity._exchange(state, 2, 2, 0.7)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = plan[plan.index("SortMergeJoin") :]
+    assert "Exchange" not in join[: join.index("FileScan")]
+
+
 def test_only_own_folders_are_removed(spark, scratch):
     with pytest.raises(ValueError, match="not a folder of this run"):
         discard(spark, scratch)
