@@ -45,3 +45,9 @@ def test_far_fewer_than_all_pairs_are_compared(spark, monkeypatch):
     data = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(points)], "id bigint, a double, b double")
     assert nearest_others(data, "id", ["a", "b"], 5).count() == 100_000
     assert 0 < compared.value < 20_000**2 / 20
+
+
+def test_a_visit_brings_back_only_what_is_within_the_radius():
+    points, others = np.array([[0.0], [10.0]]), np.array([[1.0], [2.0], [9.0], [30.0]])
+    guest, host, squares = neighbours._within(points, np.array([4.0, 0.5]), others, 3)
+    assert (guest.tolist(), host.tolist(), squares.tolist()) == ([0, 0], [0, 1], [1.0, 4.0])
