@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from grocerlens.functions import calendar_date
 
+#: Register lines that one task should gather, so that its memory doesn't grow with the store.
+TASK_LINES = 250_000
 #: What a receipt's lines share.
 RECEIPT_KEY = ("register_no", "trans_no", "card_no", "day")
 #: Sums of a receipt's lines, by kind of line.
@@ -24,13 +26,15 @@ def receipt_table(prepared: DataFrame) -> DataFrame:
 
     Lines without a till or a readable time belong to no receipt.  A missing card is one
     value.  Amounts include every line of their kind, refunds and large sums too; null
-    totals are skipped.  Lines are first counted by their whole content, so each copy costs
-    one row of a partial aggregate.
+    totals are skipped.  All lines of a receipt meet in one task, which counts them by their
+    whole content and then sums them up.
     """
+    content = ("trans_date", "trans_type", "upc", "description", "department", "total")
     placed = prepared.where("register_no is not null and trans_date is not null").withColumn(
         "day", calendar_date("trans_date")
     )
-    content = ("trans_date", "trans_type", "upc", "description", "department", "total")
+    tasks = 1 + prepared.count() // TASK_LINES
+    placed = placed.select(*RECEIPT_KEY, *content).repartition(tasks, *RECEIPT_KEY)
     different = placed.groupBy(*RECEIPT_KEY, *content).agg(F.count(F.lit(1)).alias("n"))
 
     def amount(code: str):
