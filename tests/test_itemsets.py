@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from grocerlens.operators import itemsets
@@ -25,3 +26,12 @@ def test_sets_equal_plain_counts_in_one_pass_or_several(spark, monkeypatch, at_o
     expected = Counter(own for basket in baskets for size in (1, 2, 3) for own in combinations(basket, size))
     found = itemsets.frequent_itemsets(pairs, 0.13, 3, key="key").collect()
     assert {tuple(row["items"]): row["count"] for row in found} == {own: c for own, c in expected.items() if c * 100 >= 13 * n}
+
+
+def test_a_level_shuffles_one_count_for_each_task_and_set(spark):
+    items = pa.array([f"item {i}" for i in range(9)])
+    baskets = spark.createDataFrame([(basket,) for basket in _baskets(5000)], "items array<string>").coalesce(2)
+    counts = itemsets.count_sets(itemsets.item_bitmaps(baskets, items), np.array([[0, 1], [0, 2], [3, 8]]), 9)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert len(counts.collect()) == 3
